@@ -46,18 +46,21 @@ def vincenty_km(lat1: np.ndarray, lng1: np.ndarray, lat2: np.ndarray, lng2: np.n
 
     lam = big_l.copy()
     active = np.ones(lam.shape, dtype=bool)
-    ss = cs = sigma = c2a = c2sm = np.zeros_like(lam)
+    # Terms of the last longitude each point was updated from.
+    ss, cs, sigma, c2a, c2sm = (np.zeros_like(lam) for _ in range(5))
     with np.errstate(invalid="ignore", divide="ignore"):
         for _ in range(MAX_ITERATIONS):
             sl, cl = np.sin(lam), np.cos(lam)
-            ss = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
-            cs = su1 * su2 + cu1 * cu2 * cl
-            sigma = np.arctan2(ss, cs)
-            sa = np.where(ss > 0, cu1 * cu2 * sl / np.where(ss > 0, ss, 1.0), 0.0)
-            c2a = 1.0 - sa * sa
-            c2sm = np.where(c2a != 0, cs - 2.0 * su1 * su2 / np.where(c2a != 0, c2a, 1.0), 0.0)
-            c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
-            nxt = big_l + (1 - c) * f * sa * (sigma + c * ss * (c2sm + c * cs * (-1 + 2 * c2sm * c2sm)))
+            t_ss = np.sqrt((cu2 * sl) * (cu2 * sl) + (cu1 * su2 - su1 * cu2 * cl) * (cu1 * su2 - su1 * cu2 * cl))
+            t_cs = su1 * su2 + cu1 * cu2 * cl
+            t_sigma = np.arctan2(t_ss, t_cs)
+            sa = np.where(t_ss > 0, cu1 * cu2 * sl / np.where(t_ss > 0, t_ss, 1.0), 0.0)
+            t_c2a = 1.0 - sa * sa
+            t_c2sm = np.where(t_c2a != 0, t_cs - 2.0 * su1 * su2 / np.where(t_c2a != 0, t_c2a, 1.0), 0.0)
+            c = f / 16 * t_c2a * (4 + f * (4 - 3 * t_c2a))
+            nxt = big_l + (1 - c) * f * sa * (t_sigma + c * t_ss * (t_c2sm + c * t_cs * (-1 + 2 * t_c2sm * t_c2sm)))
+            for held, fresh in ((ss, t_ss), (cs, t_cs), (sigma, t_sigma), (c2a, t_c2a), (c2sm, t_c2sm)):
+                np.copyto(held, fresh, where=active)
             step = np.abs(nxt - lam)
             lam = np.where(active, nxt, lam)
             active &= step >= TOLERANCE

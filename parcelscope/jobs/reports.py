@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.jobs import common
+from parcelscope.jobs.bases import BASE_CTES, days_sql
 from parcelscope.plans import reports
 
 
@@ -72,3 +73,106 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rate_by_price_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_rate_by_price_decile(common.master(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each report returns; the bases come
+# from the CTE chain of the base jobs.
+# ---------------------------------------------------------------------------
+
+def _rate_sql(source: str, keys: str, with_late: bool = True, extra: str = "") -> str:
+    late = "count(*) FILTER (WHERE is_late = 1) AS late_orders, " if with_late else ""
+    where = " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(","))
+    return (f"WITH {BASE_CTES}\n"
+            f"SELECT {keys}, count(*) AS total_orders, {late}"
+            f"count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate{extra}\n"
+            f"FROM {source} WHERE is_late IS NOT NULL AND {where} GROUP BY {keys}")
+
+
+def _band_sql(value: str, name: str, edges: list, labels: list) -> str:
+    cases = []
+    for i, label in enumerate(labels):
+        lo, hi = edges[i], edges[i + 1]
+        cond = f"{value} >= {lo}" if i == 0 else f"{value} > {lo}"
+        if hi != float("inf"):
+            cond += f" AND {value} <= {hi}"
+        cases.append(f"WHEN {cond} THEN '{label}'")
+    return f"CASE {' '.join(cases)} END AS {name}"
+
+
+LATE_RATE_BY_CUSTOMER_STATE_SQL = _rate_sql("consolidated", "customer_state")
+LATE_RATE_BY_SELLER_STATE_SQL = _rate_sql("consolidated", "seller_geo_state")
+LATE_RATE_BY_CATEGORY_SQL = _rate_sql("consolidated", "product_category_name", with_late=False)
+LATE_RATE_BY_PAYMENT_TYPE_SQL = _rate_sql("consolidated", "payment_type_main", with_late=False)
+LATE_RATE_BY_REVIEW_SCORE_SQL = _rate_sql("consolidated", "review_score", with_late=False)
+LANE_LATE_RATE_SQL = _rate_sql("consolidated", "seller_geo_state, customer_geo_state",
+                               extra=", avg(seller_customer_distance_km) AS avg_distance_km")
+LATE_RATE_BY_MONTH_SQL = (f"WITH {BASE_CTES}, m AS (SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, "
+                          f"is_late FROM consolidated)\n"
+                          "SELECT purchase_month, count(*) AS total_orders, count(*) FILTER (WHERE is_late = 1) AS late_orders, "
+                          "count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate FROM m GROUP BY purchase_month")
+MONTHLY_STATE_LATE_TREND_SQL = (
+    f"WITH {BASE_CTES}, m AS (SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, "
+    "customer_state, is_late FROM consolidated WHERE customer_state IS NOT NULL)\n"
+    "SELECT purchase_month, customer_state, count(*) AS total_orders, "
+    "count(*) FILTER (WHERE is_late = 1) AS late_orders, count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate "
+    "FROM m GROUP BY purchase_month, customer_state")
+LATE_RATE_BY_CATEGORY_ENGLISH_SQL = (
+    f"WITH {BASE_CTES}, named AS (SELECT coalesce(t.product_category_name_english, c.product_category_name) AS category, "
+    "c.is_late FROM consolidated c LEFT JOIN category_translation t ON c.product_category_name = t.product_category_name)\n"
+    "SELECT category, count(*) AS total_orders, count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate "
+    "FROM named WHERE category IS NOT NULL GROUP BY category")
+WORST_SELLERS_SQL = (
+    f"WITH {BASE_CTES}, r AS (SELECT seller_id, count(*) AS total_orders, "
+    "count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate FROM consolidated WHERE seller_id IS NOT NULL "
+    "GROUP BY seller_id HAVING count(*) >= 30)\n"
+    "SELECT CAST(row_number() OVER (ORDER BY late_rate DESC, total_orders DESC, seller_id) AS INTEGER) AS rank, "
+    "seller_id, total_orders, late_rate FROM r ORDER BY rank LIMIT 20")
+LATE_RATE_BY_DISTANCE_BAND_SQL = (
+    f"WITH {BASE_CTES}, b AS (SELECT "
+    + _band_sql("seller_customer_distance_km", "distance_bucket_km", [0, 50, 200, 500, 1000, 2000, 5000, 10000],
+                ["0–50km", "50–200km", "200–500km", "500km–1k", "1k–2k", "2k–5k", "5k+"])
+    + ", is_late FROM consolidated)\nSELECT distance_bucket_km, count(*) AS total_orders, "
+      "count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate FROM b WHERE distance_bucket_km IS NOT NULL "
+      "GROUP BY distance_bucket_km")
+LATE_RATE_BY_WEIGHT_BAND_SQL = (
+    f"WITH {BASE_CTES}, b AS (SELECT "
+    + _band_sql("product_weight_g", "product_weight_bucket", [0, 10000, float("inf")], ["0–10k", "10k+"])
+    + ", is_late FROM consolidated)\nSELECT product_weight_bucket, count(*) AS total_orders, "
+      "count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate FROM b WHERE product_weight_bucket IS NOT NULL "
+      "GROUP BY product_weight_bucket")
+_VOLUME_SETS = {
+    "six": ([0, 1000, 5000, 10000, 50000, 100000, float("inf")],
+            ["0–1k", "1k–5k", "5k–10k", "10k–50k", "50k–100k", "100k+"]),
+    "nine": ([0, 500, 1000, 2000, 5000, 10000, 20000, 50000, 100000, float("inf")],
+             ["0–500", "500–1k", "1k–2k", "2k–5k", "5k–10k", "10k–20k", "20k–50k", "50k–100k", "100k+"]),
+    "two": ([0, 50000, float("inf")], ["0–50k", "50k+"]),
+}
+LATE_RATE_BY_VOLUME_BAND_SQL = (
+    f"WITH {BASE_CTES}, b AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS edge_set, {_band_sql('product_volume_cm3', 'product_volume_bucket', e, l)}, is_late "
+        f"FROM consolidated" for name, (e, l) in _VOLUME_SETS.items())
+    + ")\nSELECT edge_set, product_volume_bucket, count(*) AS total_orders, "
+      "count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate FROM b WHERE product_volume_bucket IS NOT NULL "
+      "GROUP BY edge_set, product_volume_bucket")
+PROMISE_GAP_BY_STATE_SQL = (
+    f"WITH {BASE_CTES}\nSELECT customer_state, count(*) AS total_orders, "
+    f"avg({days_sql('order_purchase_timestamp', 'order_estimated_delivery_date')}) AS avg_promised_days, "
+    f"avg({days_sql('order_purchase_timestamp', 'order_delivered_customer_date')}) AS avg_actual_days, "
+    f"avg({days_sql('order_estimated_delivery_date', 'order_delivered_customer_date')}) AS avg_gap_days, "
+    "count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate "
+    "FROM consolidated WHERE customer_state IS NOT NULL GROUP BY customer_state")
+SELLER_SCORECARD_SQL = _rate_sql(
+    "processed", "seller_id",
+    extra=", avg(delay_days) AS avg_delay_days, avg(seller_customer_distance_km) AS avg_distance_km, "
+          "avg(estimated_delivery_days) AS avg_estimated_delivery_days, "
+          "avg(seller_dispatch_window) AS avg_dispatch_window")
+LATE_RATE_BY_PRICE_DECILE_SQL = (
+    f"WITH {BASE_CTES}, rows_ AS (SELECT price, is_late FROM master WHERE is_late IS NOT NULL AND price IS NOT NULL), "
+    "edges AS (SELECT quantile_cont(price, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) || [max(price)] AS q FROM rows_), "
+    "d AS (SELECT CAST(len(list_filter(q, lambda e: e < price)) + 1 AS INTEGER) AS price_decile, price, is_late "
+    "FROM rows_ CROSS JOIN edges)\n"
+    "SELECT price_decile, min(price) AS min_price, max(price) AS max_price, count(*) AS total_orders, "
+    "count(*) FILTER (WHERE is_late = 1) AS late_orders, count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate "
+    "FROM d GROUP BY price_decile")

@@ -36,6 +36,13 @@ CONSOLIDATED_TYPES = {
                           "is_bulky_product", "estimated_delivery_dow", "delay_days")},
 }
 
+# Order of rows within a seller's history: purchase time, then the row key,
+# then every other column, so that rows of one item that differ (an item
+# joined to two conflicting product rows, say) are ordered the same way on
+# every run. Exact copies remain tied, which does not change the result.
+HISTORY_TIE_COLUMNS = ["order_id", "order_item_id"] + [
+    c for c in CONSOLIDATED_COLUMNS if c not in ("order_id", "order_item_id", "seller_id", "order_purchase_timestamp")]
+
 DISPATCH_CAP_QUANTILE = 0.99
 MAX_KM_PER_DAY = 200.0
 
@@ -91,7 +98,7 @@ def build_processed_base(consolidated: DataFrame) -> DataFrame:
                .where(F.col("km_per_estimated_day") <= MAX_KM_PER_DAY))
     global_rate = cleaned.agg(F.avg(F.col("is_late").cast("double")).alias("__global_rate"))
     history = prior_mean(cleaned, key="seller_id", value="is_late", time_col="order_purchase_timestamp",
-                         tie_cols=["order_id", "order_item_id"], out="__prior")
+                         tie_cols=HISTORY_TIE_COLUMNS, out="__prior")
     return (history.crossJoin(F.broadcast(global_rate))
             .withColumn("seller_late_rate", F.coalesce(F.col("__prior"), F.col("__global_rate")))
             .select(*PROCESSED_COLUMNS))
