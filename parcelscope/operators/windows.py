@@ -29,12 +29,12 @@ def prior_mean(df: DataFrame, key: str, value: str, time_col: str, tie_cols: Seq
                   .agg(F.count(F.col(value)).alias("__n"), F.sum(F.col(value).cast("double")).alias("__s")))
     before = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        key, b,
+        F.col(key).alias("__okey"), F.col(b).alias("__ob"),
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__n0"),
         F.coalesce(F.sum("__s").over(before), F.lit(0.0)).alias("__s0"))
     # Keys may be NULL; null-safe equality keeps their rows together.
-    joined = rows.join(offsets, on=[rows[key].eqNullSafe(offsets[key]), rows[b].eqNullSafe(offsets[b])], how="left") \
-        .drop(offsets[key]).drop(offsets[b])
+    joined = rows.join(offsets, on=[F.col(key).eqNullSafe(F.col("__okey")), F.col(b).eqNullSafe(F.col("__ob"))],
+                       how="left").drop("__okey", "__ob")
     inner = (Window.partitionBy(key, b).orderBy(time_col, *tie_cols)
              .rowsBetween(Window.unboundedPreceding, -1))
     n = F.col("__n0") + F.coalesce(F.count(F.col(value)).over(inner), F.lit(0))
