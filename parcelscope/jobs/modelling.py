@@ -141,3 +141,126 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         m = metrics.summary_metrics(rows).select(F.lit(run).alias("run"), "auc", "precision", "recall", "f1")
         out = m if out is None else out.unionByName(m)
     return out
+
+
+# --- explanation, tuning and export -----------------------------------------
+
+def _boosted(spark: SparkSession, data_dir: str):
+    inputs = _inputs(spark, data_dir)
+    model = plan.fit_boosted(inputs, BoostingParams(300, 0.05, 5))
+    return inputs, model
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted model's twenty most-split features."""
+    from parcelscope.ml import explain
+    inputs, model = _boosted(spark, data_dir)
+    path = explain.save_model(spark, model)
+    return explain.top_split_features(spark, path, inputs.spec.names, 20)
+
+
+def shap_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test row and feature: TreeSHAP contribution to the boosted model's log-odds."""
+    from parcelscope.ml import explain
+    inputs, model = _boosted(spark, data_dir)
+    trees = explain.load_trees(spark, explain.save_model(spark, model))
+    return explain.shap_contributions(inputs.test, trees, inputs.spec.names, KEYS)
+
+
+def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top twenty features by mean absolute contribution, with the direction of their effect."""
+    from parcelscope.ml import explain
+    inputs, model = _boosted(spark, data_dir)
+    trees = explain.load_trees(spark, explain.save_model(spark, model))
+    contrib = common.materialized(explain.shap_contributions(inputs.test, trees, inputs.spec.names, KEYS))
+    values = explain.feature_values(inputs.test, inputs.spec.names, KEYS)
+    return explain.shap_summary(contrib, values, KEYS)
+
+
+def tune_cross_validated(spark: SparkSession, data_dir: str, n_trials: int = 25, parallelism: int = 4) -> DataFrame:
+    """25 random boosted-tree settings scored by mean five-fold stratified AUC; the best is refitted."""
+    from parcelscope.ml import tuning
+    from parcelscope.ml.explain import save_model
+    split = common.materialized(sampling.assign_folds(_split(spark, data_dir)))
+    inputs = plan.model_inputs(split, materialize=common.materialized, carry=["fold"])
+    trials, best = tuning.cross_validated_search(spark, inputs.train, 5, tuning.SearchSpace(), n_trials, parallelism)
+    save_model(spark, best.estimator().fit(inputs.train))
+    return trials
+
+
+def tune_holdout(spark: SparkSession, data_dir: str, n_trials: int = 50, parallelism: int = 4) -> DataFrame:
+    """50 random boosted-tree settings scored on a 20 % validation cut of the training rows."""
+    from parcelscope.ml import tuning
+    from parcelscope.ml.explain import save_model
+    inputs = _inputs(spark, data_dir)
+    cut = sampling.stratified_split(inputs.train, salt="val", out="part")
+    fit = common.materialized(cut.where(F.col("part") == "train").drop("part"))
+    valid = common.materialized(cut.where(F.col("part") == "test").drop("part"))
+    space = tuning.SearchSpace(learning_rate=(0.01, 0.3))
+    trials, best = tuning.holdout_search(spark, fit, valid, space, n_trials, parallelism)
+    save_model(spark, best.estimator().fit(inputs.train))
+    return trials
+
+
+def delay_score_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every processed row with its delay probability, written as one CSV dataset with a header."""
+    from parcelscope.ml.models import positive_probability
+    from parcelscope.sources.sinks import write_csv
+    inputs, model = _boosted(spark, data_dir)
+    rows = inputs.rows.drop("split")
+    assembled = inputs.spec.assemble(rows, list(rows.columns))
+    scored_rows = positive_probability(model.transform(assembled), "delay_probability")
+    out = common.materialized(scored_rows.select(*rows.columns, "delay_probability"))
+    write_csv(out, common.output_path(spark, "delay_scores_csv", output_dir))
+    return out
+
+
+# --- composite modelling rounds ---------------------------------------------
+
+ROUND1_NUMERIC = ["product_weight_g", "product_volume_cm3", "seller_customer_distance_km", "review_score",
+                  "is_heavy_product", "is_bulky_product", "estimated_delivery_dow"]
+
+
+def round1_delay_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round one on the consolidated base: ordinal codes and out-of-fold target encodings,
+    a hashed split, then a stratified dummy and class-weighted boosted trees with and without
+    the review score. Returns one metrics row per run."""
+    base = common.consolidated(spark, data_dir)
+    codes = encoding.fit_ordinal(base, plan.ROUND1_ORDINAL)
+    coded = encoding.apply_ordinal(base, codes, plan.ROUND1_ORDINAL, suffix="_code")
+    encoded = encoding.kfold_target_encode(coded, plan.ROUND1_TARGET_ENCODED)
+    numeric = (ROUND1_NUMERIC + [f"{c}_code" for c in plan.ROUND1_ORDINAL]
+               + [f"{c}_te" for c in plan.ROUND1_TARGET_ENCODED])
+    split = common.materialized(plan.split_rows(encoded))
+    runs = {}
+    for name, cols in (("boosted_trees", numeric), ("boosted_trees_without_review_score",
+                                                     [c for c in numeric if c != "review_score"])):
+        inputs = plan.model_inputs(split, numeric=cols, materialize=common.materialized)
+        runs[name] = plan.scored(plan.fit_boosted(inputs, BoostingParams(300, 0.05, 5)), inputs.test)
+        runs.setdefault("dummy", plan.dummy_scores(inputs))
+    return _compare(runs)
+
+
+def _compare(runs: dict[str, DataFrame]) -> DataFrame:
+    out = None
+    for name, rows in runs.items():
+        rows = common.materialized(rows)
+        best = metrics.best_f1_threshold(rows.select(LABEL, F.col("probability").alias("score")))
+        m = (metrics.summary_metrics(rows).crossJoin(best.select(F.col("threshold").alias("best_threshold"),
+                                                                 F.col("f1").alias("best_f1")))
+             .select(F.lit(name).alias("model"), "*"))
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
+def round2_delay_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round two on the processed base: one-hot and median-filled features fitted on the
+    training split, four model types, their test metrics at 0.5 and the F1-best threshold."""
+    inputs = _inputs(spark, data_dir)
+    fixed = plan.model_inputs(inputs.rows, weight_scheme="fixed", materialize=common.materialized)
+    return _compare({
+        "dummy": plan.dummy_scores(inputs),
+        "logistic_regression": plan.scored(plan.fit_logistic(inputs), inputs.test),
+        "boosted_trees": plan.scored(plan.fit_boosted(inputs, BoostingParams(300, 0.05, 5)), inputs.test),
+        "balanced_boosted_trees": plan.scored(plan.fit_boosted(fixed, BoostingParams(300, 0.05, 6)), fixed.test),
+    })

@@ -176,3 +176,33 @@ LATE_RATE_BY_PRICE_DECILE_SQL = (
     "SELECT price_decile, min(price) AS min_price, max(price) AS max_price, count(*) AS total_orders, "
     "count(*) FILTER (WHERE is_late = 1) AS late_orders, count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate "
     "FROM d GROUP BY price_decile")
+
+
+def exploration_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every late-rate report of the exploration over one consolidated base, in long form:
+    (report, group_value, total_orders, late_rate). The base is checkpointed once and
+    each report is one aggregation over it."""
+    from pyspark.sql import functions as F
+    base = common.materialized(common.consolidated(spark, data_dir))
+    translation = common.table(spark, data_dir, "category_translation")
+    parts = {
+        "customer_state": (reports.late_rate_by_customer_state(base), ["customer_state"]),
+        "seller_state": (reports.late_rate_by_seller_state(base), ["seller_geo_state"]),
+        "category": (reports.late_rate_by_category(base), ["product_category_name"]),
+        "category_english": (reports.late_rate_by_category_english(base, translation), ["category"]),
+        "payment_type": (reports.late_rate_by_payment_type(base), ["payment_type_main"]),
+        "review_score": (reports.late_rate_by_review_score(base), ["review_score"]),
+        "worst_sellers": (reports.worst_sellers(base), ["seller_id"]),
+        "distance_band": (reports.late_rate_by_distance_band(base), ["distance_bucket_km"]),
+        "weight_band": (reports.late_rate_by_weight_band(base), ["product_weight_bucket"]),
+        "volume_band": (reports.late_rate_by_volume_band(base), ["edge_set", "product_volume_bucket"]),
+        "purchase_month": (reports.late_rate_by_month(base), ["purchase_month"]),
+        "lane": (reports.lane_late_rate(base), ["seller_geo_state", "customer_geo_state"]),
+    }
+    out = None
+    for name, (df, keys) in parts.items():
+        group = F.concat_ws(" / ", *[F.col(k).cast("string") for k in keys])
+        part = df.select(F.lit(name).alias("report"), group.alias("group_value"),
+                         F.col("total_orders").cast("bigint"), F.col("late_rate"))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -41,18 +41,21 @@ class FeatureSpec:
         return list(self.numeric) + [name for _, _, _, name in self.levels]
 
     def columns(self) -> list:
+        """Feature expressions named ``__f0``, ``__f1``, ... in slot order."""
         cols = []
         for c in self.numeric:
             m = self.medians.get(c)
             v = F.col(c).cast("double")
             fill = F.lit(m if m is not None else 0.0)
-            cols.append(F.when(v.isNull() | F.isnan(v), fill).otherwise(v).alias(c))
-        return cols + one_hot_columns(self.levels)
+            cols.append(F.when(v.isNull() | F.isnan(v), fill).otherwise(v))
+        cols += one_hot_columns(self.levels)
+        return [c.alias(f"__f{i}") for i, c in enumerate(cols)]
 
     def assemble(self, df: DataFrame, keep: list[str], out: str = "features") -> DataFrame:
         """Rows of ``df`` with ``keep`` columns and the assembled feature vector."""
+        slots = [f"__f{i}" for i in range(len(self.names))]
         wide = df.select(*keep, *self.columns())
-        return VectorAssembler(inputCols=self.names, outputCol=out).transform(wide).select(*keep, out)
+        return VectorAssembler(inputCols=slots, outputCol=out).transform(wide).select(*keep, out)
 
 
 def fit_features(train: DataFrame, numeric: list[str] | None = None,
