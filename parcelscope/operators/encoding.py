@@ -80,15 +80,20 @@ def indicator_rows(df: DataFrame, columns: Sequence[str], keys: Sequence[str] =
 
 
 def kfold_target_encode(df: DataFrame, columns: Sequence[str], label: str = "is_late", k: int = 5,
-                        salt: str = "fold", keys: Sequence[str] = ("order_id", "order_item_id")) -> DataFrame:
+                        salt: str = "fold", keys: Sequence[str] = ("order_id", "order_item_id"),
+                        fold_col: str | None = None) -> DataFrame:
     """Out-of-fold mean label per column value, over ``k`` hashed folds.
 
     A row's encoding is the mean label of rows in the other folds with the
     same non-null value; with no such row, or a NULL value, the global mean.
     Sums and counts are aggregated per (value, fold), a table bounded by the
     vocabulary, and joined back, so no group of rows is ever collected.
+    ``fold_col`` supplies precomputed folds instead of the hashed ones.
     """
-    rows = df.withColumn("fold", (row_hash(salt, item_key(*keys)) % k).cast("int"))
+    if fold_col:
+        rows = df.withColumn("fold", F.col(fold_col).cast("int"))
+    else:
+        rows = df.withColumn("fold", (row_hash(salt, item_key(*keys)) % k).cast("int"))
     y = F.col(label).cast("double")
     glob = rows.agg(F.avg(y).alias("__global"))
     out = rows.crossJoin(F.broadcast(glob))
