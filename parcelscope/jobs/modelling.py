@@ -163,7 +163,7 @@ def shap_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test row and feature: TreeSHAP contribution to the boosted model's log-odds."""
     from parcelscope.ml import explain
     inputs, model = _boosted(spark, data_dir)
-    trees = explain.load_trees(spark, explain.save_model(spark, model))
+    trees = explain.load_trees(spark, explain.save_model(spark, model), model.treeWeights)
     return explain.shap_contributions(inputs.test, trees, inputs.spec.names, KEYS)
 
 
@@ -171,7 +171,7 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top twenty features by mean absolute contribution, with the direction of their effect."""
     from parcelscope.ml import explain
     inputs, model = _boosted(spark, data_dir)
-    trees = explain.load_trees(spark, explain.save_model(spark, model))
+    trees = explain.load_trees(spark, explain.save_model(spark, model), model.treeWeights)
     contrib = common.materialized(explain.shap_contributions(inputs.test, trees, inputs.spec.names, KEYS))
     values = explain.feature_values(inputs.test, inputs.spec.names, KEYS)
     return explain.shap_summary(contrib, values, KEYS)
