@@ -12,20 +12,37 @@ from parcelscope.session import checkpoint_root, ensure_checkpoint_dir
 from parcelscope.sources.readers import RawTables, load_raw_tables, read_table
 
 
+# Plans already built in this process, per session and data folder. A
+# DataFrame is an immutable description of work, so handing the same one to
+# several jobs only saves re-analysing the joins; the processed base is also
+# checkpointed once here.
+_PLANS: dict[tuple[int, str, str], DataFrame] = {}
+
+
+def _memo(spark: SparkSession, data_dir: str, kind: str, build) -> DataFrame:
+    key = (id(spark), os.path.abspath(data_dir), kind)
+    df = _PLANS.get(key)
+    if df is None or df.sparkSession is not spark:
+        df = build()
+        _PLANS[key] = df
+    return df
+
+
 def raw(spark: SparkSession, data_dir: str) -> RawTables:
     return load_raw_tables(spark, data_dir)
 
 
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_master_base(raw(spark, data_dir))
+    return _memo(spark, data_dir, "master", lambda: build_master_base(raw(spark, data_dir)))
 
 
 def consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_consolidated_base(master(spark, data_dir))
+    return _memo(spark, data_dir, "consolidated", lambda: build_consolidated_base(master(spark, data_dir)))
 
 
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_processed_base(consolidated(spark, data_dir))
+    return _memo(spark, data_dir, "processed",
+                 lambda: build_processed_base(consolidated(spark, data_dir), materialize=materialized))
 
 
 def materialized(df: DataFrame) -> DataFrame:

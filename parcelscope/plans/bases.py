@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.timeparts import is_weekend, weekday_monday0, whole_days
 from parcelscope.operators.cleaning import cap_above, exact_quantile
+from parcelscope.operators.quantiles import exact_percentiles
 from parcelscope.operators.windows import prior_mean
 
 CONSOLIDATED_COLUMNS = [
@@ -78,17 +81,26 @@ def with_processed_features(consolidated: DataFrame) -> DataFrame:
         F.try_divide(F.col("seller_customer_distance_km"), F.col("estimated_delivery_days").cast("double")))
 
 
-def build_processed_base(consolidated: DataFrame) -> DataFrame:
+def build_processed_base(consolidated: DataFrame,
+                         materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add the eight processed features, cap and drop outliers, then add seller history.
 
     Order matters: the dispatch cap (99th percentile) and the km/day median
     are taken over all consolidated rows, before rows with more than 200
     km/day are dropped; seller history and its fallback use the kept rows.
+
+    The featured rows feed four passes (two global statistics, the seller
+    buckets and the row window). ``materialize`` (a checkpoint, say) stores
+    them once so the joins behind them run once rather than per pass.
     """
     featured = with_processed_features(consolidated)
-    stats = featured.agg(
-        exact_quantile("seller_dispatch_window", DISPATCH_CAP_QUANTILE).alias("__dispatch_cap"),
-        exact_quantile("km_per_estimated_day", 0.5).alias("__km_median"))
+    if materialize is not None:
+        featured = materialize(featured)
+    # Dispatch windows are whole days (few distinct values), so ``percentile``
+    # is cheap; km/day is continuous, so its median uses the distributed form.
+    stats = featured.agg(exact_quantile("seller_dispatch_window", DISPATCH_CAP_QUANTILE).alias("__dispatch_cap")) \
+        .crossJoin(exact_percentiles(featured, "km_per_estimated_day", [0.5], prefix="__km_median"))
+    stats = stats.withColumnRenamed("__km_median0", "__km_median")
     cleaned = (featured.crossJoin(F.broadcast(stats))
                .withColumns({
                    "seller_dispatch_window": cap_above(F.col("seller_dispatch_window"), F.col("__dispatch_cap")),

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.buckets import bucketize
 from parcelscope.functions.timeparts import whole_days, year_month
-from parcelscope.operators.cleaning import exact_quantile
+from parcelscope.operators.quantiles import exact_percentiles
 from parcelscope.operators.rates import bucket_rates, rate_by, ranked_top, rate_columns
 
 INF = math.inf
@@ -145,10 +145,10 @@ def seller_scorecard(processed: DataFrame) -> DataFrame:
 def late_rate_by_price_decile(master: DataFrame) -> DataFrame:
     """Rates per item-price decile of labelled rows; edges are exact interpolated quantiles."""
     rows = master.where(F.col("is_late").isNotNull() & F.col("price").isNotNull())
-    edges = rows.agg(
-        F.percentile(F.col("price"), F.array(*[F.lit(q / 10) for q in range(1, 10)])).alias("__q"),
-        F.max("price").alias("__max"))
-    edge_list = F.concat(F.col("__q"), F.array(F.col("__max")))
+    # Prices are continuous: the exact quantiles come from the distributed selection.
+    edges = exact_percentiles(rows, "price", [q / 10 for q in range(1, 10)], prefix="__q").crossJoin(
+        rows.agg(F.max("price").alias("__max")))
+    edge_list = F.array(*[F.col(f"__q{i}") for i in range(9)], F.col("__max"))
     # The smallest d with price <= q_d: count the edges strictly below the price.
     decile = (F.size(F.filter(edge_list, lambda e: e < F.col("price"))) + 1).alias("price_decile")
     return (rows.crossJoin(F.broadcast(edges)).select(decile.cast("int"), "price", "is_late")

@@ -162,3 +162,15 @@ def test_box_stats(spark):
     r = profiling.box_stats(df, ["g"], ["v"]).first()
     assert (r.q1, r.median, r.q3) == (2.0, 3.0, 4.0)
     assert (r.whisker_low, r.whisker_high, r.outliers) == (1.0, 4.0, 1)
+
+
+def test_distributed_exact_quantiles_match_numpy(spark):
+    from parcelscope.operators.quantiles import exact_percentiles
+    rng = np.random.default_rng(7)
+    x = np.concatenate([rng.normal(size=3000), np.full(500, 0.25), [None] * 3])
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in x], "x double")
+    probs = [0.0, 0.1, 0.5, 0.99, 1.0]
+    got = exact_percentiles(df, "x", probs, ranges=16).first()
+    vals = np.array([v for v in x if v is not None], dtype=float)
+    for i, p in enumerate(probs):
+        assert got[f"q{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
