@@ -41,8 +41,9 @@ def consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _memo(spark, data_dir, "processed",
-                 lambda: build_processed_base(consolidated(spark, data_dir), materialize=materialized))
+    """The processed base, checkpointed: most model and metric jobs read it several times."""
+    return _memo(spark, data_dir, "processed", lambda: materialized(
+        build_processed_base(consolidated(spark, data_dir), materialize=materialized)))
 
 
 def materialized(df: DataFrame) -> DataFrame:

@@ -57,3 +57,22 @@ def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], ranges: i
     value = F.col("__lo") + (F.col("__pos") - F.floor("__pos")) * (F.col("__hi") - F.col("__lo"))
     return (per_prob.groupBy().pivot("i", list(range(len(probs)))).agg(F.first(value))
             .select(*[F.col(str(i)).alias(f"{prefix}{i}") for i in range(len(probs))]))
+
+
+SMALL_INPUT_ROWS = 2_000_000
+
+
+def exact_percentiles_auto(df: DataFrame, col: str, probs: Sequence[float], prefix: str = "q",
+                           small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+    """Exact quantiles choosing the cheaper method for the input size.
+
+    Up to ``small_rows`` rows the single-buffer ``percentile`` aggregate is
+    bounded (at most that many distinct values) and needs one pass; above it
+    the distributed selection is used. Counting is one pass over ``df``,
+    which callers pass already materialised.
+    """
+    if df.count() <= small_rows:
+        x = F.col(col).cast("double")
+        clean = F.when(~F.isnan(x), x)
+        return df.agg(*[F.percentile(clean, F.lit(float(p))).alias(f"{prefix}{i}") for i, p in enumerate(probs)])
+    return exact_percentiles(df, col, probs, prefix=prefix)
