@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.jobs import common
+from parcelscope.jobs.bases import BASE_CTES
 from parcelscope.ml.features import CATEGORICAL, KEYS, LABEL, NUMERIC
 from parcelscope.ml.models import BoostingParams
 from parcelscope.operators import encoding, metrics, sampling
@@ -177,18 +178,19 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.shap_summary(contrib, values, KEYS)
 
 
-def tune_cross_validated(spark: SparkSession, data_dir: str, n_trials: int = 25, parallelism: int = 4) -> DataFrame:
+def tune_cross_validated(spark: SparkSession, data_dir: str, n_trials: int = 25, parallelism: int | None = None) -> DataFrame:
     """25 random boosted-tree settings scored by mean five-fold stratified AUC; the best is refitted."""
     from parcelscope.ml import tuning
     from parcelscope.ml.explain import save_model
     split = common.materialized(sampling.assign_folds(_split(spark, data_dir)))
     inputs = plan.model_inputs(split, materialize=common.materialized, carry=["fold"])
+    parallelism = parallelism or 2 * spark.sparkContext.defaultParallelism
     trials, best = tuning.cross_validated_search(spark, inputs.train, 5, tuning.SearchSpace(), n_trials, parallelism)
     save_model(spark, best.estimator().fit(inputs.train))
     return trials
 
 
-def tune_holdout(spark: SparkSession, data_dir: str, n_trials: int = 50, parallelism: int = 4) -> DataFrame:
+def tune_holdout(spark: SparkSession, data_dir: str, n_trials: int = 50, parallelism: int | None = None) -> DataFrame:
     """50 random boosted-tree settings scored on a 20 % validation cut of the training rows."""
     from parcelscope.ml import tuning
     from parcelscope.ml.explain import save_model
@@ -197,6 +199,7 @@ def tune_holdout(spark: SparkSession, data_dir: str, n_trials: int = 50, paralle
     fit = common.materialized(cut.where(F.col("part") == "train").drop("part"))
     valid = common.materialized(cut.where(F.col("part") == "test").drop("part"))
     space = tuning.SearchSpace(learning_rate=(0.01, 0.3))
+    parallelism = parallelism or 2 * spark.sparkContext.defaultParallelism
     trials, best = tuning.holdout_search(spark, fit, valid, space, n_trials, parallelism)
     save_model(spark, best.estimator().fit(inputs.train))
     return trials
@@ -264,3 +267,127 @@ def round2_delay_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
         "boosted_trees": plan.scored(plan.fit_boosted(inputs, BoostingParams(300, 0.05, 5)), inputs.test),
         "balanced_boosted_trees": plan.scored(plan.fit_boosted(fixed, BoostingParams(300, 0.05, 6)), fixed.test),
     })
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the encoding, sampling and metric jobs.
+# ---------------------------------------------------------------------------
+
+
+
+def _h(salt: str) -> str:
+    return f"CAST(('0x' || substr(md5('{salt}:' || order_id || ':' || CAST(order_item_id AS VARCHAR)), 1, 8)) AS BIGINT)"
+
+
+_KEY = "order_id || ':' || CAST(order_item_id AS VARCHAR)"
+_SPLIT_CTE = f"""split_rows AS (
+  SELECT *, CASE WHEN rk < ceil(0.2 * n_c) THEN 'test' ELSE 'train' END AS split FROM (
+    SELECT *, row_number() OVER (PARTITION BY is_late ORDER BY {_h('split')}, {_KEY}) - 1 AS rk,
+           count(*) OVER (PARTITION BY is_late) AS n_c FROM processed))"""
+
+STRATIFIED_SPLIT_SQL = f"WITH {BASE_CTES}, {_SPLIT_CTE}\nSELECT order_id, order_item_id, is_late, split FROM split_rows"
+
+ASSIGN_FOLDS_SQL = f"""WITH {BASE_CTES}
+SELECT order_id, order_item_id, is_late,
+       CAST((row_number() OVER (PARTITION BY is_late ORDER BY {_h('cv')}, {_KEY}) - 1) % 5 AS INTEGER) AS fold
+FROM processed"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {BASE_CTES}, {_SPLIT_CTE},
+c AS (SELECT is_late, count(*) AS rows FROM split_rows WHERE split = 'train' GROUP BY is_late)
+SELECT is_late, rows, (SELECT sum(rows) FROM c) / (2.0 * rows) AS balanced,
+       (SELECT max(rows) FROM c) / rows AS max_ratio,
+       CAST(CASE WHEN is_late = 1 THEN 10.0 WHEN is_late = 0 THEN 1.0 END AS DOUBLE) AS fixed
+FROM c"""
+
+DUMMY_BASELINE_SQL = f"""WITH {BASE_CTES}, {_SPLIT_CTE},
+p AS (SELECT avg(is_late) AS p FROM split_rows WHERE split = 'train')
+SELECT order_id, order_item_id, is_late,
+       CAST(CASE WHEN {_h('dummy')} / 4294967296.0 < p THEN 1 ELSE 0 END AS INTEGER) AS prediction,
+       CAST(CASE WHEN {_h('dummy')} / 4294967296.0 < p THEN 1 ELSE 0 END AS DOUBLE) AS probability
+FROM split_rows CROSS JOIN p WHERE split = 'test'"""
+
+MEDIAN_IMPUTE_SQL = f"WITH {BASE_CTES}, {_SPLIT_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS median FROM split_rows WHERE split = 'train'"
+    for c in NUMERIC)
+
+_SCORES_CTE = "scores AS (SELECT is_late, seller_late_rate AS s FROM processed WHERE is_late IS NOT NULL)"
+
+CLASSIFICATION_REPORT_SQL = f"""WITH {BASE_CTES}, {_SCORES_CTE},
+c AS (SELECT CAST(count(*) FILTER (WHERE is_late = 1 AND s >= 0.1) AS DOUBLE) AS tp,
+             CAST(count(*) FILTER (WHERE is_late = 0 AND s >= 0.1) AS DOUBLE) AS fp,
+             CAST(count(*) FILTER (WHERE is_late = 1 AND s < 0.1) AS DOUBLE) AS fn,
+             CAST(count(*) FILTER (WHERE is_late = 0 AND s < 0.1) AS DOUBLE) AS tn FROM scores),
+m AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
+             coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0 FROM c),
+f AS (SELECT *, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f0,
+             tp + fn AS s1, tn + fp AS s0 FROM m)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, CAST(s1 AS BIGINT) FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, (tp + tn) / (s0 + s1), CAST(s0 + s1 AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(s0 + s1 AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / (s0 + s1), (r0 * s0 + r1 * s1) / (s0 + s1),
+                 (f0 * s0 + f1 * s1) / (s0 + s1), CAST(s0 + s1 AS BIGINT) FROM f"""
+
+_CUM_CTE = f"""{_SCORES_CTE},
+per AS (SELECT s AS threshold, count(*) FILTER (WHERE is_late = 1) AS pos, count(*) FILTER (WHERE is_late = 0) AS neg
+        FROM scores WHERE s IS NOT NULL GROUP BY s),
+cum AS (SELECT *, sum(pos) OVER (ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+               sum(neg) OVER (ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+               sum(pos) OVER () AS P, sum(neg) OVER () AS N FROM per)"""
+
+ROC_AUC_SQL = f"""WITH {BASE_CTES}, {_CUM_CTE}
+SELECT CAST(coalesce(max(P), 0) AS BIGINT) AS positives, CAST(coalesce(max(N), 0) AS BIGINT) AS negatives,
+       CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(pos * (N - fp + 0.5 * neg)) / (max(P) * max(N)) END AS auc
+FROM cum"""
+
+ROC_CURVE_SQL = f"WITH {BASE_CTES}, {_CUM_CTE}\nSELECT threshold, fp / N AS fpr, tp / P AS tpr FROM cum"
+
+PRECISION_RECALL_CURVE_SQL = (f"WITH {BASE_CTES}, {_CUM_CTE}\n"
+                              "SELECT threshold, tp / (tp + fp) AS precision, tp / P AS recall FROM cum")
+
+BEST_F1_THRESHOLD_SQL = f"""WITH {BASE_CTES}, {_CUM_CTE},
+pr AS (SELECT threshold, tp / (tp + fp) AS precision, tp / P AS recall FROM cum)
+SELECT threshold, precision, recall, 2 * precision * recall / (precision + recall + 1e-8) AS f1
+FROM pr ORDER BY f1 DESC NULLS LAST, threshold LIMIT 1"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {BASE_CTES}, {_SCORES_CTE},
+t AS (SELECT unnest([0.3, 0.5, 0.7915]) AS threshold),
+c AS (SELECT threshold, CAST(count(*) FILTER (WHERE s >= threshold AND is_late = 1) AS DOUBLE) AS tp,
+             CAST(count(*) FILTER (WHERE s >= threshold AND is_late = 0) AS DOUBLE) AS fp,
+             CAST(count(*) FILTER (WHERE NOT coalesce(s >= threshold, false) AND is_late = 1) AS DOUBLE) AS fn
+      FROM t CROSS JOIN scores GROUP BY threshold),
+m AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall FROM c)
+SELECT CAST(threshold AS DOUBLE) AS threshold, CAST(tp + fp AS BIGINT) AS predicted_positive, precision, recall,
+       coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM m"""
+
+ORDINAL_ENCODE_SQL = f"WITH {BASE_CTES}, v AS (" + " UNION ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS value FROM consolidated WHERE {c} IS NOT NULL"
+    for c in plan.ROUND1_ORDINAL) + """)
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+FROM v"""
+
+ONE_HOT_ENCODE_SQL = f"WITH {BASE_CTES}, {_SPLIT_CTE}, v AS (" + " UNION ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS value FROM split_rows WHERE split = 'train'"
+    for c in CATEGORICAL) + """)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value NULLS LAST) - 1 AS INTEGER) AS slot,
+       column_name || '_' || coalesce(value, 'nan') AS feature_name
+FROM v"""
+
+STATE_PAYMENT_DUMMIES_SQL = f"""WITH {BASE_CTES}
+SELECT order_id, order_item_id, 'customer_state_' || customer_state AS dummy_name FROM consolidated
+WHERE customer_state IS NOT NULL
+UNION ALL
+SELECT order_id, order_item_id, 'payment_type_main_' || payment_type_main FROM consolidated
+WHERE payment_type_main IS NOT NULL"""
+
+KFOLD_TARGET_ENCODE_SQL = f"""WITH {BASE_CTES},
+f AS (SELECT *, CAST({_h('fold')} % 5 AS INTEGER) AS fold FROM consolidated),
+g AS (SELECT avg(is_late) AS m FROM f),
+e AS (SELECT f.*, """ + ",\n".join(
+    f"""coalesce((sum(is_late) OVER (PARTITION BY {c}) - sum(is_late) OVER (PARTITION BY {c}, fold))
+          / nullif(count(is_late) OVER (PARTITION BY {c}) - count(is_late) OVER (PARTITION BY {c}, fold), 0),
+          NULL) AS {c}_raw""" for c in plan.ROUND1_TARGET_ENCODED) + """ FROM f)
+SELECT order_id, order_item_id, fold, """ + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN g.m ELSE coalesce({c}_raw, g.m) END AS {c}_te" for c in plan.ROUND1_TARGET_ENCODED) + \
+    " FROM e CROSS JOIN g"

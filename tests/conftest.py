@@ -84,7 +84,7 @@ def assert_close_rows(spark_df, duck_rows):
     """Multiset equality with a float tolerance: rows are matched after sorting
     with floats rounded to three places, then compared field by field."""
     def key(r):
-        return repr(tuple(round(v, 3) if isinstance(v, float) and not math.isnan(v) else v for v in r))
+        return repr(tuple(float(f"{v:.8g}") if isinstance(v, float) and not math.isnan(v) else v for v in r))
     got = sorted((tuple(r) for r in spark_df.collect()), key=key)
     want = sorted((tuple(r) for r in duck_rows), key=key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"

@@ -76,3 +76,19 @@ def test_validation_fails_on_missing_columns(spark):
     df = spark.createDataFrame([(1.0,)], "bert_svd_0 double")
     with pytest.raises(ValueError):
         validate_text_features(df)
+
+
+def test_search_mechanics_on_small_settings(spark):
+    """The search code path with a tiny space (the jobs use the full space)."""
+    from parcelscope.ml import tuning
+    from parcelscope.operators import sampling
+    sf = os.path.join(data_root(), "sf0.001")
+    split = common.materialized(sampling.assign_folds(plan.split_rows(common.processed(spark, sf))))
+    inputs = plan.model_inputs(split, materialize=common.materialized, carry=["fold"])
+    space = tuning.SearchSpace(trees=(2, 4), depth=(2, 3), min_child_rows=(1, 5))
+    trials, best = tuning.cross_validated_search(spark, inputs.train, 3, space, 3, parallelism=3)
+    rows = trials.collect()
+    assert [r.trial for r in rows] == [1, 2, 3]
+    assert sum(r.is_best for r in rows) == 1
+    assert all(2 <= r.num_trees <= 4 and 2 <= r.max_depth <= 3 and 0 <= r.mean_cv_auc <= 1 for r in rows)
+    assert space.trees[0] <= best.num_trees <= space.trees[1]

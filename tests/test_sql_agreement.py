@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from parcelscope.jobs import bases, reports
+from parcelscope.jobs import bases, modelling, profiles, reports
 from tests.conftest import assert_close_rows, data_root, duck_for
 
 CASES = {
@@ -38,6 +38,32 @@ CASES = {
     "promise_gap_by_state": (reports.promise_gap_by_state, reports.PROMISE_GAP_BY_STATE_SQL),
     "seller_scorecard": (reports.seller_scorecard, reports.SELLER_SCORECARD_SQL),
     "late_rate_by_price_decile": (reports.late_rate_by_price_decile, reports.LATE_RATE_BY_PRICE_DECILE_SQL),
+    "weight_volume_stats_by_label": (profiles.weight_volume_stats_by_label, profiles.WEIGHT_VOLUME_STATS_BY_LABEL_SQL),
+    "delivery_deltas_by_label": (profiles.delivery_deltas_by_label, profiles.DELIVERY_DELTAS_BY_LABEL_SQL),
+    "label_flag_summary": (profiles.label_flag_summary, profiles.LABEL_FLAG_SUMMARY_SQL),
+    "class_distribution": (profiles.class_distribution, profiles.CLASS_DISTRIBUTION_SQL),
+    "categorical_cardinality": (profiles.categorical_cardinality, profiles.CATEGORICAL_CARDINALITY_SQL),
+    "state_agreement": (profiles.state_agreement, profiles.STATE_AGREEMENT_SQL),
+    "processed_outlier_audit": (profiles.processed_outlier_audit, profiles.PROCESSED_OUTLIER_AUDIT_SQL),
+    "comment_profile": (profiles.comment_profile, profiles.COMMENT_PROFILE_SQL),
+    "distance_histogram": (profiles.distance_histogram, profiles.DISTANCE_HISTOGRAM_SQL),
+    "seller_rate_histogram": (profiles.seller_rate_histogram, profiles.SELLER_RATE_HISTOGRAM_SQL),
+    "box_stats_by_label": (profiles.box_stats_by_label, profiles.BOX_STATS_BY_LABEL_SQL),
+    "stratified_split": (modelling.stratified_split, modelling.STRATIFIED_SPLIT_SQL),
+    "assign_folds": (modelling.assign_folds, modelling.ASSIGN_FOLDS_SQL),
+    "class_weights": (modelling.class_weights, modelling.CLASS_WEIGHTS_SQL),
+    "dummy_baseline": (modelling.dummy_baseline, modelling.DUMMY_BASELINE_SQL),
+    "median_impute": (modelling.median_impute, modelling.MEDIAN_IMPUTE_SQL),
+    "classification_report": (modelling.classification_report, modelling.CLASSIFICATION_REPORT_SQL),
+    "roc_auc": (modelling.roc_auc, modelling.ROC_AUC_SQL),
+    "roc_curve": (modelling.roc_curve, modelling.ROC_CURVE_SQL),
+    "precision_recall_curve": (modelling.precision_recall_curve, modelling.PRECISION_RECALL_CURVE_SQL),
+    "best_f1_threshold": (modelling.best_f1_threshold, modelling.BEST_F1_THRESHOLD_SQL),
+    "threshold_sweep": (modelling.threshold_sweep, modelling.THRESHOLD_SWEEP_SQL),
+    "ordinal_encode": (modelling.ordinal_encode, modelling.ORDINAL_ENCODE_SQL),
+    "one_hot_encode": (modelling.one_hot_encode, modelling.ONE_HOT_ENCODE_SQL),
+    "state_payment_dummies": (modelling.state_payment_dummies, modelling.STATE_PAYMENT_DUMMIES_SQL),
+    "kfold_target_encode": (modelling.kfold_target_encode, modelling.KFOLD_TARGET_ENCODE_SQL),
 }
 
 
