@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from parcelscope.plans import master as master_plan
 from parcelscope.plans.bases import HISTORY_TIE_COLUMNS
 from parcelscope.sources.sinks import write_parquet
 
+log = logging.getLogger(__name__)
+
 
 def dominant_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main payment type per order: most rows, ties to the type loaded first."""
@@ -48,8 +52,17 @@ def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select("seller_zip_code_prefix", "customer_zip_code_prefix", "distance_km")
 
 
-def master_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order item with review, payment, product, location, distance and labels."""
+def master_base_build(spark: SparkSession, data_dir: str, audit: bool = True) -> DataFrame:
+    """One row per order item with review, payment, product, location, distance and labels.
+
+    With ``audit`` the row counts of every source and join step are computed
+    (one pass, see :func:`parcelscope.plans.master.row_audit`) and logged, so
+    fan-out from conflicting dimension rows and loss from unmatched keys are
+    visible with every build. Missing expected columns are logged as warnings.
+    """
+    if audit:
+        counts = master_plan.row_audit(common.raw(spark, data_dir)).collect()
+        log.info("master build row counts: %s", ", ".join(f"{r.stage}={r.rows}" for r in counts))
     return common.master(spark, data_dir)
 
 

@@ -206,3 +206,29 @@ def exploration_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("total_orders").cast("bigint"), F.col("late_rate"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def seller_history_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leak-free seller history: per processed row, the late rate of the same seller's
+    items delivered strictly before this row's purchase time (NULL when none).
+
+    The processed base's seller history counts every earlier purchase, including
+    orders not yet delivered at purchase time; this variant only uses outcomes
+    that were known when the order was placed."""
+    from pyspark.sql import functions as F
+    from parcelscope.operators.windows import prior_event_mean
+    processed = common.processed(spark, data_dir)
+    events = processed.select("seller_id", "order_delivered_customer_date", "is_late")
+    rows = processed.select("order_id", "order_item_id", "seller_id", "order_purchase_timestamp")
+    return prior_event_mean(rows, events, "seller_id", "order_purchase_timestamp", "order_delivered_customer_date",
+                            "is_late", "seller_late_rate_delivered").select(
+        "order_id", "order_item_id", "seller_id", "order_purchase_timestamp",
+        F.col("seller_late_rate_delivered").cast("double"))
+
+
+SELLER_HISTORY_BEFORE_PURCHASE_SQL = f"""WITH {BASE_CTES}
+SELECT p.order_id, p.order_item_id, p.seller_id, p.order_purchase_timestamp,
+       (SELECT avg(e.is_late) FROM processed e
+        WHERE e.seller_id = p.seller_id AND e.order_delivered_customer_date < p.order_purchase_timestamp)
+         AS seller_late_rate_delivered
+FROM processed p"""

@@ -51,3 +51,25 @@ def expanding_prior_mean_simple(df: DataFrame, key: str, value: str, order: Sequ
 
 def col_or_name(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def prior_event_mean(rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str,
+                     value: str, out: str, bucket: str = "hour") -> DataFrame:
+    """For each row, the mean ``value`` of the same key's events strictly before the row's time.
+
+    The answer depends only on (key, time), so distinct query points are
+    stacked with the events (events carry the value, query points carry NULL
+    and sort before events at the same instant); the running statistic of
+    :func:`prior_mean` over the stack gives, at each query point, the mean
+    over earlier events only. NULL where no earlier event exists.
+    """
+    ev = events.select(F.col(key).alias("__k"), F.col(event_time).alias("__t"), F.lit(1).alias("__kind"),
+                       F.col(value).cast("double").alias("__v"))
+    q = (rows.select(F.col(key).alias("__k"), F.col(row_time).alias("__t")).distinct()
+         .select("__k", "__t", F.lit(0).alias("__kind"), F.lit(None).cast("double").alias("__v")))
+    stacked = ev.where(F.col("__t").isNotNull()).unionByName(q)
+    means = prior_mean(stacked, "__k", "__v", "__t", ["__kind"], "__m", bucket=bucket)
+    picked = means.where(F.col("__kind") == 0).select(F.col("__k").alias(key), F.col("__t").alias(row_time),
+                                                       F.col("__m").alias(out))
+    return rows.join(picked, on=[rows[key].eqNullSafe(picked[key]), rows[row_time].eqNullSafe(picked[row_time])],
+                     how="left").drop(picked[key]).drop(picked[row_time])

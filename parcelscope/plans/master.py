@@ -140,38 +140,47 @@ def build_master_base(raw: RawTables) -> DataFrame:
 def row_audit(raw: RawTables) -> DataFrame:
     """Row counts of every source and after each join step of the master build.
 
-    The join steps are applied in the documented order (items, customers,
-    reviews, sellers, products, payments, seller and customer location), each
-    exactly as in the master build, so fan-out from conflicting dimension rows
-    and loss from unmatched keys show up at the step that causes them.
+    Steps, in order: items, customers (inner joins), then reviews, sellers,
+    products, payments, seller and customer location (left joins), then the
+    labelled and unlabelled master rows. A left join multiplies each row by
+    the number of its matches (at least one). The latest review, main payment
+    and zip centroid have at most one row per key, so only the seller and
+    product rows can fan out; their match counts per key are small
+    aggregates attached to the inner-joined rows, and every step's count is
+    then one sum over a single pass instead of one pass per step.
     """
     inputs = master_inputs(raw)
-    stages: list[tuple[str, DataFrame]] = [(name, df) for name, df in raw.by_source().items()]
-    step = raw.orders.join(raw.items, on="order_id", how="inner")
-    stages.append(("after_items", step))
-    step = step.join(inputs.buyers, on="customer_id", how="inner")
-    stages.append(("after_customers", step))
-    step = step.join(inputs.reviews, on="order_id", how="left")
-    stages.append(("after_reviews", step))
-    step = step.join(inputs.sellers, on="seller_id", how="left")
-    stages.append(("after_sellers", step))
-    step = step.join(inputs.products, on="product_id", how="left")
-    stages.append(("after_products", step))
-    step = step.join(inputs.payments, on="order_id", how="left")
-    stages.append(("after_payments", step))
-    step = step.join(geo_lookup(inputs.centroids, "seller"), on="seller_zip_code_prefix", how="left")
-    stages.append(("after_seller_geo", step))
-    step = step.join(geo_lookup(inputs.centroids, "customer"), on="customer_zip_code_prefix", how="left")
-    stages.append(("after_customer_geo", step))
+    sources = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
+               for name, df in raw.by_source().items()]
+    seller_fan = inputs.sellers.groupBy("seller_id").agg(F.count(F.lit(1)).alias("__fs"))
+    product_fan = inputs.products.groupBy("product_id").agg(F.count(F.lit(1)).alias("__fp"))
+    orders = raw.orders.select("order_id", "customer_id", "order_delivered_customer_date",
+                               "order_estimated_delivery_date")
+    items = raw.items.select("order_id", "seller_id", "product_id")
+    after_items = orders.join(items, on="order_id", how="inner")
+    after_customers = after_items.join(inputs.buyers.select("customer_id"), on="customer_id", how="inner")
+    fanned = (after_customers.join(seller_fan, on="seller_id", how="left")
+              .join(product_fan, on="product_id", how="left")
+              .withColumns({"__fs": F.coalesce(F.col("__fs"), F.lit(1)), "__fp": F.coalesce(F.col("__fp"), F.lit(1))}))
     label = late_flag(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))
-    counted = step.select(label.alias("is_late"))
-    stages.append(("labelled", counted.where(F.col("is_late").isNotNull())))
-    stages.append(("unlabelled", counted.where(F.col("is_late").isNull())))
-
-    # A global count always yields one row, 0 for an empty stage.
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-             for name, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    both = F.col("__fs") * F.col("__fp")
+    steps = fanned.agg(
+        F.count(F.lit(1)).alias("after_customers"),
+        F.sum("__fs").alias("after_sellers"),
+        F.sum(both).alias("after_products"),
+        F.sum(F.when(label.isNotNull(), both).otherwise(0)).alias("labelled"),
+        F.sum(F.when(label.isNull(), both).otherwise(0)).alias("unlabelled"))
+    names = ["after_customers", "after_reviews", "after_sellers", "after_products", "after_payments",
+             "after_seller_geo", "after_customer_geo", "labelled", "unlabelled"]
+    source_col = {"after_customers": "after_customers", "after_reviews": "after_customers",
+                  "after_sellers": "after_sellers", "after_products": "after_products",
+                  "after_payments": "after_products", "after_seller_geo": "after_products",
+                  "after_customer_geo": "after_products", "labelled": "labelled", "unlabelled": "unlabelled"}
+    joined = steps.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("stage"), F.coalesce(F.col(source_col[n]), F.lit(0)).cast("bigint").alias("rows"))
+        for n in names])).alias("s")).select("s.*")
+    out = sources[0]
+    for part in sources[1:]:
+        out = out.unionByName(part)
+    out = out.unionByName(after_items.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("after_items").alias("stage"), "rows"))
+    return out.unionByName(joined)

@@ -38,6 +38,8 @@ CASES = {
     "promise_gap_by_state": (reports.promise_gap_by_state, reports.PROMISE_GAP_BY_STATE_SQL),
     "seller_scorecard": (reports.seller_scorecard, reports.SELLER_SCORECARD_SQL),
     "late_rate_by_price_decile": (reports.late_rate_by_price_decile, reports.LATE_RATE_BY_PRICE_DECILE_SQL),
+    "seller_history_before_purchase": (reports.seller_history_before_purchase,
+                                       reports.SELLER_HISTORY_BEFORE_PURCHASE_SQL),
     "weight_volume_stats_by_label": (profiles.weight_volume_stats_by_label, profiles.WEIGHT_VOLUME_STATS_BY_LABEL_SQL),
     "delivery_deltas_by_label": (profiles.delivery_deltas_by_label, profiles.DELIVERY_DELTAS_BY_LABEL_SQL),
     "label_flag_summary": (profiles.label_flag_summary, profiles.LABEL_FLAG_SUMMARY_SQL),
