@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,36 +97,63 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- fitted models -----------------------------------------------------------
 
+# Fitted inputs and models already built in this process, per session and data
+# folder: the explanation, export and comparison jobs reuse the same fit.
+_FITTED: dict[tuple, object] = {}
+
+
+def _remember(spark: SparkSession, data_dir: str, what: str, build):
+    key = (id(spark), os.path.abspath(data_dir), what)
+    if key not in _FITTED:
+        _FITTED[key] = build()
+    return _FITTED[key]
+
+
 def _inputs(spark: SparkSession, data_dir: str, numeric=None, weight_scheme: str = "balanced") -> plan.ModelInputs:
-    split = common.materialized(_split(spark, data_dir))
-    return plan.model_inputs(split, numeric=numeric, weight_scheme=weight_scheme, materialize=common.materialized)
+    def build():
+        split = common.materialized(_split(spark, data_dir))
+        return plan.model_inputs(split, numeric=numeric, weight_scheme=weight_scheme, materialize=common.materialized)
+    return _remember(spark, data_dir, ("inputs", tuple(numeric or ()), weight_scheme), build)
+
+
+def _fit(spark: SparkSession, data_dir: str, inputs: plan.ModelInputs, kind: str, params: BoostingParams | None = None,
+         tag: tuple = ()):
+    """A fitted model for ``inputs``, fitted once per session and data folder."""
+    def build():
+        if kind == "logistic":
+            return plan.fit_logistic(inputs)
+        return plan.fit_boosted(inputs, params)
+    return _remember(spark, data_dir, ("model", kind, repr(params), tag), build)
+
+
+BOOSTED = BoostingParams(num_trees=300, learning_rate=0.05, max_depth=5)
+BALANCED_BOOSTED = BoostingParams(num_trees=300, learning_rate=0.05, max_depth=6)
 
 
 def logistic_regression_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
-    return plan.scored(plan.fit_logistic(inputs), inputs.test)
+    return plan.scored(_fit(spark, data_dir, inputs, "logistic"), inputs.test)
 
 
 def boosted_tree_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
-    return plan.scored(plan.fit_boosted(inputs, BoostingParams(num_trees=300, learning_rate=0.05, max_depth=5)),
-                       inputs.test)
+    return plan.scored(_fit(spark, data_dir, inputs, "boosted", BOOSTED), inputs.test)
 
 
 def balanced_boosted_tree_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir, weight_scheme="fixed")
-    return plan.scored(plan.fit_boosted(inputs, BoostingParams(num_trees=300, learning_rate=0.05, max_depth=6)),
-                       inputs.test)
+    return plan.scored(_fit(spark, data_dir, inputs, "boosted", BALANCED_BOOSTED, ("fixed",)), inputs.test)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
-    fixed = plan.model_inputs(inputs.rows, weight_scheme="fixed", materialize=common.materialized)
+    fixed = _inputs(spark, data_dir, weight_scheme="fixed")
     runs = {
         "dummy": plan.dummy_scores(inputs),
-        "logistic_regression": plan.scored(plan.fit_logistic(inputs), inputs.test),
-        "boosted_trees": plan.scored(plan.fit_boosted(inputs, BoostingParams(300, 0.05, 5)), inputs.test),
-        "balanced_boosted_trees": plan.scored(plan.fit_boosted(fixed, BoostingParams(300, 0.05, 6)), fixed.test),
+        "logistic_regression": plan.scored(_fit(spark, data_dir, inputs, "logistic"), inputs.test),
+        "boosted_trees": plan.scored(_fit(spark, data_dir, inputs, "boosted", BOOSTED), inputs.test),
+        "balanced_boosted_trees": plan.scored(_fit(spark, data_dir, fixed, "boosted", BALANCED_BOOSTED, ("fixed",)),
+                                              fixed.test),
     }
     out = None
     for name, rows in runs.items():
@@ -134,11 +163,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = common.materialized(_split(spark, data_dir))
     out = None
     for run, numeric in (("with_review_score", NUMERIC + ["review_score"]), ("round_two", NUMERIC)):
-        inputs = plan.model_inputs(split, numeric=numeric, materialize=common.materialized)
-        rows = common.materialized(plan.scored(plan.fit_boosted(inputs, BoostingParams(300, 0.05, 5)), inputs.test))
+        inputs = _inputs(spark, data_dir, numeric=numeric)
+        model = _fit(spark, data_dir, inputs, "boosted", BOOSTED, tuple(numeric))
+        rows = common.materialized(plan.scored(model, inputs.test))
         m = metrics.summary_metrics(rows).select(F.lit(run).alias("run"), "auc", "precision", "recall", "f1")
         out = m if out is None else out.unionByName(m)
     return out
@@ -148,8 +177,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _boosted(spark: SparkSession, data_dir: str):
     inputs = _inputs(spark, data_dir)
-    model = plan.fit_boosted(inputs, BoostingParams(300, 0.05, 5))
-    return inputs, model
+    return inputs, _fit(spark, data_dir, inputs, "boosted", BOOSTED)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +201,8 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from parcelscope.ml import explain
     inputs, model = _boosted(spark, data_dir)
     trees = explain.load_trees(spark, explain.save_model(spark, model), model.treeWeights)
-    contrib = common.materialized(explain.shap_contributions(inputs.test, trees, inputs.spec.names, KEYS))
-    values = explain.feature_values(inputs.test, inputs.spec.names, KEYS)
-    return explain.shap_summary(contrib, values, KEYS)
+    contrib = explain.shap_contributions(inputs.test, trees, inputs.spec.names, KEYS, with_values=True)
+    return explain.shap_summary(common.materialized(contrib))
 
 
 def tune_cross_validated(spark: SparkSession, data_dir: str, n_trials: int = 25, parallelism: int | None = None) -> DataFrame:
@@ -239,7 +266,7 @@ def round1_delay_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, cols in (("boosted_trees", numeric), ("boosted_trees_without_review_score",
                                                      [c for c in numeric if c != "review_score"])):
         inputs = plan.model_inputs(split, numeric=cols, materialize=common.materialized)
-        runs[name] = plan.scored(plan.fit_boosted(inputs, BoostingParams(300, 0.05, 5)), inputs.test)
+        runs[name] = plan.scored(plan.fit_boosted(inputs, BOOSTED), inputs.test)
         runs.setdefault("dummy", plan.dummy_scores(inputs))
     return _compare(runs)
 
@@ -260,12 +287,13 @@ def round2_delay_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round two on the processed base: one-hot and median-filled features fitted on the
     training split, four model types, their test metrics at 0.5 and the F1-best threshold."""
     inputs = _inputs(spark, data_dir)
-    fixed = plan.model_inputs(inputs.rows, weight_scheme="fixed", materialize=common.materialized)
+    fixed = _inputs(spark, data_dir, weight_scheme="fixed")
     return _compare({
         "dummy": plan.dummy_scores(inputs),
-        "logistic_regression": plan.scored(plan.fit_logistic(inputs), inputs.test),
-        "boosted_trees": plan.scored(plan.fit_boosted(inputs, BoostingParams(300, 0.05, 5)), inputs.test),
-        "balanced_boosted_trees": plan.scored(plan.fit_boosted(fixed, BoostingParams(300, 0.05, 6)), fixed.test),
+        "logistic_regression": plan.scored(_fit(spark, data_dir, inputs, "logistic"), inputs.test),
+        "boosted_trees": plan.scored(_fit(spark, data_dir, inputs, "boosted", BOOSTED), inputs.test),
+        "balanced_boosted_trees": plan.scored(_fit(spark, data_dir, fixed, "boosted", BALANCED_BOOSTED, ("fixed",)),
+                                              fixed.test),
     })
 
 

@@ -92,3 +92,12 @@ def test_search_mechanics_on_small_settings(spark):
     assert sum(r.is_best for r in rows) == 1
     assert all(2 <= r.num_trees <= 4 and 2 <= r.max_depth <= 3 and 0 <= r.mean_cv_auc <= 1 for r in rows)
     assert space.trees[0] <= best.num_trees <= space.trees[1]
+
+
+def test_shap_summary_ranks_by_mean_absolute_contribution(spark):
+    rows = [("o1", 1, "a", 1.0, 2.0), ("o2", 1, "a", -3.0, -1.0), ("o1", 1, "b", 0.5, 1.0), ("o2", 1, "b", 0.5, 3.0)]
+    df = spark.createDataFrame(rows, "order_id string, order_item_id int, feature string, contribution double, value double")
+    got = explain.shap_summary(df).collect()
+    assert [(r.rank, r.feature) for r in got] == [(1, "a"), (2, "b")]
+    assert got[0].mean_abs_contribution == pytest.approx(2.0) and got[0].value_correlation == pytest.approx(1.0)
+    assert got[1].value_correlation is None
