@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelscope.functions.geodesic import with_geodesic_km
 from parcelscope.jobs import common
@@ -88,9 +87,6 @@ def processed_base_build(spark: SparkSession, data_dir: str, output_dir: str | N
     return spark.read.parquet(path)
 
 
-def late_flag_column() -> F.Column:
-    return master_plan.late_flag(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))
-
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the base jobs return, over the raw

@@ -113,17 +113,16 @@ def _inputs(spark: SparkSession, data_dir: str, numeric=None, weight_scheme: str
     def build():
         split = common.materialized(_split(spark, data_dir))
         return plan.model_inputs(split, numeric=numeric, weight_scheme=weight_scheme, materialize=common.materialized)
-    return _remember(spark, data_dir, ("inputs", tuple(numeric or ()), weight_scheme), build)
+    return _remember(spark, data_dir, ("inputs", tuple(numeric or NUMERIC), weight_scheme), build)
 
 
-def _fit(spark: SparkSession, data_dir: str, inputs: plan.ModelInputs, kind: str, params: BoostingParams | None = None,
-         tag: tuple = ()):
-    """A fitted model for ``inputs``, fitted once per session and data folder."""
+def _fit(spark: SparkSession, data_dir: str, inputs: plan.ModelInputs, kind: str, params: BoostingParams | None = None):
+    """A fitted model for ``inputs`` (themselves remembered), fitted once per session and data folder."""
     def build():
         if kind == "logistic":
             return plan.fit_logistic(inputs)
         return plan.fit_boosted(inputs, params)
-    return _remember(spark, data_dir, ("model", kind, repr(params), tag), build)
+    return _remember(spark, data_dir, ("model", kind, repr(params), id(inputs)), build)
 
 
 BOOSTED = BoostingParams(num_trees=300, learning_rate=0.05, max_depth=5)
@@ -142,7 +141,7 @@ def boosted_tree_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_boosted_tree_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir, weight_scheme="fixed")
-    return plan.scored(_fit(spark, data_dir, inputs, "boosted", BALANCED_BOOSTED, ("fixed",)), inputs.test)
+    return plan.scored(_fit(spark, data_dir, inputs, "boosted", BALANCED_BOOSTED), inputs.test)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +151,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "dummy": plan.dummy_scores(inputs),
         "logistic_regression": plan.scored(_fit(spark, data_dir, inputs, "logistic"), inputs.test),
         "boosted_trees": plan.scored(_fit(spark, data_dir, inputs, "boosted", BOOSTED), inputs.test),
-        "balanced_boosted_trees": plan.scored(_fit(spark, data_dir, fixed, "boosted", BALANCED_BOOSTED, ("fixed",)),
+        "balanced_boosted_trees": plan.scored(_fit(spark, data_dir, fixed, "boosted", BALANCED_BOOSTED),
                                               fixed.test),
     }
     out = None
@@ -166,7 +165,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for run, numeric in (("with_review_score", NUMERIC + ["review_score"]), ("round_two", NUMERIC)):
         inputs = _inputs(spark, data_dir, numeric=numeric)
-        model = _fit(spark, data_dir, inputs, "boosted", BOOSTED, tuple(numeric))
+        model = _fit(spark, data_dir, inputs, "boosted", BOOSTED)
         rows = common.materialized(plan.scored(model, inputs.test))
         m = metrics.summary_metrics(rows).select(F.lit(run).alias("run"), "auc", "precision", "recall", "f1")
         out = m if out is None else out.unionByName(m)
@@ -292,7 +291,7 @@ def round2_delay_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
         "dummy": plan.dummy_scores(inputs),
         "logistic_regression": plan.scored(_fit(spark, data_dir, inputs, "logistic"), inputs.test),
         "boosted_trees": plan.scored(_fit(spark, data_dir, inputs, "boosted", BOOSTED), inputs.test),
-        "balanced_boosted_trees": plan.scored(_fit(spark, data_dir, fixed, "boosted", BALANCED_BOOSTED, ("fixed",)),
+        "balanced_boosted_trees": plan.scored(_fit(spark, data_dir, fixed, "boosted", BALANCED_BOOSTED),
                                               fixed.test),
     })
 

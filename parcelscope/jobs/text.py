@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelscope.jobs import common
 from parcelscope.ml import svd, text
@@ -32,7 +31,3 @@ def text_feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the text components of the full master table; raises when any is absent or missing."""
     features = common.materialized(review_text_features(spark, data_dir))
     return text.validate_text_features(features)
-
-
-def has_comment(df: DataFrame) -> DataFrame:
-    return df.withColumn("has_comment", F.col("review_comment_message").isNotNull().cast("int"))

@@ -9,7 +9,6 @@ summed, and the row-level window runs per (class, bucket).
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,7 +90,3 @@ def dummy_predictions(test: DataFrame, positive_share: Column | float, salt: str
     draw = row_hash(salt, item_key()) / F.lit(float(HASH_RANGE))
     pred = F.when(draw < share, 1).otherwise(0)
     return test.withColumns({"prediction": pred.cast("int"), "probability": pred.cast("double")})
-
-
-def ceil_share(n: int, share: float) -> int:
-    return math.ceil(n * share)
