@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.jobs import common
 from parcelscope.jobs.bases import BASE_CTES, days_sql
+from parcelscope.plans.bases import CONSOLIDATED_COLUMNS, CONSOLIDATED_TYPES
+from parcelscope.plans.master import MASTER_COLUMNS
 from parcelscope.plans import profiles
 
 
@@ -193,3 +195,13 @@ SELECT wk.is_late, wk.feature, q1, median, q3, whisker_low, whisker_high,
        count(*) FILTER (WHERE l.v < whisker_low OR l.v > whisker_high) AS outliers
 FROM wk JOIN long l ON l.is_late = wk.is_late AND l.feature = wk.feature AND l.v IS NOT NULL
 GROUP BY ALL"""
+
+NULL_PROFILE_SQL = f"WITH {BASE_CTES}, counts AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_rows, count(*) AS all_rows FROM master"
+    for c in MASTER_COLUMNS) + """)
+SELECT column_name, null_rows, null_rows / all_rows AS null_share FROM counts WHERE null_rows > 0"""
+
+BASE_TABLE_INFO_SQL = f"WITH {BASE_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, '{CONSOLIDATED_TYPES[c]}' AS data_type, "
+    f"count({c}) AS non_null, count(*) AS rows FROM consolidated"
+    for i, c in enumerate(CONSOLIDATED_COLUMNS))

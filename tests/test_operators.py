@@ -174,3 +174,13 @@ def test_distributed_exact_quantiles_match_numpy(spark):
     vals = np.array([v for v in x if v is not None], dtype=float)
     for i, p in enumerate(probs):
         assert got[f"q{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
+
+
+def test_median_fill_learned_on_one_set_applied_to_another(spark):
+    from parcelscope.operators.cleaning import apply_medians, fit_medians
+    train = spark.createDataFrame([(1.0, 10.0), (3.0, None), (5.0, 30.0), (None, 20.0)], "a double, b double")
+    medians = fit_medians(train, ["a", "b"])
+    assert {r.feature: r.median for r in medians.collect()} == {"a": 3.0, "b": 20.0}
+    other = spark.createDataFrame([(None, float("nan")), (7.0, 1.0)], "a double, b double")
+    got = sorted(tuple(r) for r in apply_medians(other, medians).collect())
+    assert got == [(3.0, 20.0), (7.0, 1.0)]

@@ -41,6 +41,8 @@ CASES = {
     "seller_history_before_purchase": (reports.seller_history_before_purchase,
                                        reports.SELLER_HISTORY_BEFORE_PURCHASE_SQL),
     "weight_volume_stats_by_label": (profiles.weight_volume_stats_by_label, profiles.WEIGHT_VOLUME_STATS_BY_LABEL_SQL),
+    "null_profile": (profiles.null_profile, profiles.NULL_PROFILE_SQL),
+    "base_table_info": (profiles.base_table_info, profiles.BASE_TABLE_INFO_SQL),
     "delivery_deltas_by_label": (profiles.delivery_deltas_by_label, profiles.DELIVERY_DELTAS_BY_LABEL_SQL),
     "label_flag_summary": (profiles.label_flag_summary, profiles.LABEL_FLAG_SUMMARY_SQL),
     "class_distribution": (profiles.class_distribution, profiles.CLASS_DISTRIBUTION_SQL),
