@@ -7,7 +7,8 @@ cut into value ranges at approximate quantiles so that each range holds a
 similar number of distinct values, and running counts are computed inside
 each range plus the totals of the ranges below it. The values at the
 target ranks are then picked out with a join against a table of a few
-target rows. Everything stays lazy and distributed.
+target rows. The per-value counts are checkpointed once; everything else
+stays lazy and distributed.
 """
 
 from __future__ import annotations
@@ -17,46 +18,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelscope.session import ensure_checkpoint_dir
+
 RANGES = 64
 
 
-def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], ranges: int = RANGES,
-                      prefix: str = "q") -> DataFrame:
-    """One row with ``<prefix>0 .. <prefix>{k-1}``: the quantiles of the non-null, non-NaN values.
+def grouped_exact_percentiles(df: DataFrame, group: Sequence[str], col: str, probs: Sequence[float],
+                              ranges: int = RANGES, prefix: str = "q") -> DataFrame:
+    """One row per group with ``<prefix>0 .. <prefix>{k-1}``: exact quantiles of its non-null, non-NaN values.
 
     Position (n - 1) * p is interpolated between its neighbouring order
-    statistics, as ``percentile`` does. NULL when there are no values.
+    statistics, as ``percentile`` does. Groups without values are absent.
     """
+    group = list(group)
     x = F.col(col).cast("double")
-    counts = (df.select(x.alias("__x")).where(F.col("__x").isNotNull() & ~F.isnan("__x"))
-              .groupBy("__x").agg(F.count(F.lit(1)).alias("__c")))
-    cuts = counts.agg(F.percentile_approx("__x", F.array(*[F.lit(i / ranges) for i in range(1, ranges)]),
-                                          F.lit(10_000)).alias("__cuts"))
-    ranged = counts.crossJoin(F.broadcast(cuts)).withColumn(
-        "__r", F.size(F.filter("__cuts", lambda c: c < F.col("__x")))).drop("__cuts")
-    totals = ranged.groupBy("__r").agg(F.sum("__c").alias("__rc"))
-    below = Window.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__r", F.coalesce(F.sum("__rc").over(below), F.lit(0)).alias("__off"))
-    within = Window.partitionBy("__r").orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (ranged.join(F.broadcast(offsets), on="__r")
+    counts = (df.select(*group, x.alias("__x")).where(F.col("__x").isNotNull() & ~F.isnan("__x"))
+              .groupBy(*group, "__x").agg(F.count(F.lit(1)).alias("__c")))
+    # The counts feed five steps; checkpointing them runs the input plan once.
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    cuts = counts.groupBy(*group).agg(
+        F.percentile_approx("__x", F.array(*[F.lit(i / ranges) for i in range(1, ranges)]), F.lit(10_000)).alias("__cuts"),
+        F.sum("__c").alias("__n"))
+    # One row per group: bounded by the number of groups.
+    ranged = (counts.join(F.broadcast(cuts), on=group, how="inner") if group else counts.crossJoin(F.broadcast(cuts)))
+    ranged = ranged.withColumn("__r", F.size(F.filter("__cuts", lambda c: c < F.col("__x")))).drop("__cuts")
+    totals = ranged.groupBy(*group, "__r").agg(F.sum("__c").alias("__rc"))
+    below = Window.partitionBy(*group).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "__r", F.coalesce(F.sum("__rc").over(below), F.lit(0)).alias("__off"))
+    within = Window.partitionBy(*group, "__r").orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (ranged.join(offsets, on=[*group, "__r"])
               .withColumn("__end", F.col("__off") + F.sum("__c").over(within))
               .withColumn("__start", F.col("__end") - F.col("__c")))
-    n = counts.agg(F.sum("__c").alias("__n"))
     # Two target ranks per probability (the neighbours of the interpolated position).
     arms = []
     for i, p in enumerate(probs):
         pos = (F.col("__n") - 1) * F.lit(float(p))
         arms.append(F.struct(F.lit(i).alias("i"), F.lit(0).alias("side"), F.floor(pos).alias("k"), pos.alias("pos")))
         arms.append(F.struct(F.lit(i).alias("i"), F.lit(1).alias("side"), F.ceil(pos).alias("k"), pos.alias("pos")))
-    targets = n.where(F.col("__n") > 0).select(F.explode(F.array(*arms)).alias("t")).select("t.*")
-    hits = placed.join(F.broadcast(targets), (F.col("k") >= F.col("__start")) & (F.col("k") < F.col("__end")))
-    per_prob = hits.groupBy("i").agg(
+    targets = cuts.select(*group, F.explode(F.array(*arms)).alias("t")).select(*group, "t.*")
+    cond = (F.col("k") >= F.col("__start")) & (F.col("k") < F.col("__end"))
+    hits = placed.join(targets, on=group, how="inner").where(cond) if group else \
+        placed.join(F.broadcast(targets), cond)
+    per_prob = hits.groupBy(*group, "i").agg(
         F.max(F.when(F.col("side") == 0, F.col("__x"))).alias("__lo"),
         F.max(F.when(F.col("side") == 1, F.col("__x"))).alias("__hi"),
         F.max("pos").alias("__pos"))
     value = F.col("__lo") + (F.col("__pos") - F.floor("__pos")) * (F.col("__hi") - F.col("__lo"))
-    return (per_prob.groupBy().pivot("i", list(range(len(probs)))).agg(F.first(value))
-            .select(*[F.col(str(i)).alias(f"{prefix}{i}") for i in range(len(probs))]))
+    return (per_prob.groupBy(*group).pivot("i", list(range(len(probs)))).agg(F.first(value))
+            .select(*group, *[F.col(str(i)).alias(f"{prefix}{i}") for i in range(len(probs))]))
+
+
+def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], ranges: int = RANGES,
+                      prefix: str = "q") -> DataFrame:
+    """One row with the exact quantiles of a column (NULL values when it has none)."""
+    got = grouped_exact_percentiles(df, [], col, probs, ranges, prefix)
+    one = df.sparkSession.range(1).select(F.lit(1).alias("__one"))
+    return one.join(got.withColumn("__one", F.lit(1)), on="__one", how="left").drop("__one")
 
 
 SMALL_INPUT_ROWS = 2_000_000
