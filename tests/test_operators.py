@@ -190,7 +190,7 @@ def test_describe_numeric_and_string_columns(spark):
     df = spark.createDataFrame([(1, 2.0, "b"), (2, None, "a"), (3, 6.0, "b"), (4, 8.0, None)],
                                "i int, d double, s string")
     got = {r.column_name: r for r in profiling.describe(df).collect()}
-    assert (got["i"].count, got["i"].p25, got["i"].p50, got["i"].p75) == (4, 1.75, 2.5, 3.25)
-    assert got["d"].count == 3 and got["d"].p50 == 6.0 and got["d"].std == pytest.approx(np.std([2, 6, 8], ddof=1))
-    assert (got["s"].count, got["s"].distinct, got["s"].top, got["s"].top_count) == (3, 2, "b", 2)
+    assert (got["i"]["count"], got["i"].p25, got["i"].p50, got["i"].p75) == (4, 1.75, 2.5, 3.25)
+    assert got["d"]["count"] == 3 and got["d"].p50 == 6.0 and got["d"].std == pytest.approx(np.std([2, 6, 8], ddof=1))
+    assert (got["s"]["count"], got["s"].distinct, got["s"].top, got["s"].top_count) == (3, 2, "b", 2)
     assert got["s"].mean is None and got["i"].top is None
