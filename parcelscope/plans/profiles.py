@@ -34,8 +34,9 @@ def label_flag_summary(master: DataFrame) -> DataFrame:
     heavy = F.count_if(F.col("is_heavy_product") == 1)
     bulky = F.count_if(F.col("is_bulky_product") == 1)
     return master.agg(
-        rows.alias("rows"), heavy.cast("bigint").alias("heavy_rows"), (heavy / rows).alias("heavy_share"),
-        bulky.cast("bigint").alias("bulky_rows"), (bulky / rows).alias("bulky_share"),
+        rows.alias("rows"), heavy.cast("bigint").alias("heavy_rows"),
+        F.try_divide(heavy.cast("double"), rows).alias("heavy_share"),
+        bulky.cast("bigint").alias("bulky_rows"), F.try_divide(bulky.cast("double"), rows).alias("bulky_share"),
         F.count_if(F.col("is_late") == 1).cast("bigint").alias("late_rows"),
         F.count_if(F.col("is_late") == 0).cast("bigint").alias("on_time_rows"),
         F.count_if(F.col("is_late").isNull()).cast("bigint").alias("unlabelled_rows"))
@@ -52,7 +53,7 @@ def categorical_cardinality(processed: DataFrame) -> DataFrame:
 def state_agreement(consolidated: DataFrame) -> DataFrame:
     agree = F.count_if(F.coalesce(F.col("customer_state") == F.col("customer_geo_state"), F.lit(False)))
     return consolidated.agg(F.count(F.lit(1)).alias("rows"), agree.cast("bigint").alias("agreeing_rows"),
-                            (agree / F.count(F.lit(1))).alias("agreement_share"))
+                            F.try_divide(agree.cast("double"), F.count(F.lit(1))).alias("agreement_share"))
 
 
 def base_table_info(consolidated: DataFrame) -> DataFrame:
