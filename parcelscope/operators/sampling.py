@@ -2,9 +2,10 @@
 
 Membership depends only on a hash of each row's key, never on partitioning
 or task order, so it can be recomputed anywhere. Ranking rows by hash within
-a class is done without a class-wide window: rows are bucketed by the top
+a class is done without a class-wide window: keys are bucketed by the top
 bits of their hash, bucket sizes are counted (a small table) and prefix
-summed, and the row-level window runs per (class, bucket).
+summed, the key-level window runs per (class, bucket), and copies of one
+key are numbered per input partition.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.hashing import HASH_RANGE, item_key, row_hash
+from parcelscope.operators.windows import copy_index
 
 HASH_BUCKET_BITS = 16
 
@@ -21,19 +23,31 @@ HASH_BUCKET_BITS = 16
 def hash_rank(df: DataFrame, salt: str, by: str = "is_late", key: Column | None = None,
               out: str = "__rank") -> DataFrame:
     """Add ``out``: the 0-based rank of each row within its ``by`` class,
-    ordered by ``row_hash(salt, key)`` and then by the key itself."""
+    ordered by ``row_hash(salt, key)`` and then by the key itself.
+
+    Ranks are computed on distinct keys (copies of a row collapse map-side):
+    keys are bucketed by the top bits of their hash, bucket sizes are prefix
+    summed (a small table) and the key-level window runs per (class,
+    bucket). Copies of one key then take consecutive ranks through
+    :func:`copy_index`, which numbers them without a per-key task.
+    """
     key = key if key is not None else item_key()
-    rows = df.withColumns({"__key": key}).withColumn("__h", row_hash(salt, F.col("__key")))
-    rows = rows.withColumn("__b", F.shiftright(F.col("__h"), 32 - HASH_BUCKET_BITS))
-    sizes = rows.groupBy(by, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    rows = df.withColumn("__key", key)
+    keys = rows.groupBy(by, "__key").agg(F.count(F.lit(1)).alias("__m")).withColumn(
+        "__h", row_hash(salt, F.col("__key")))
+    keys = keys.withColumn("__b", F.shiftright(F.col("__h"), 32 - HASH_BUCKET_BITS))
+    sizes = keys.groupBy(by, "__b").agg(F.sum("__m").alias("__n"))
     before = Window.partitionBy(by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(F.col(by).alias("__by"), F.col("__b").alias("__ob"),
                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    joined = rows.join(offsets, on=[F.col(by).eqNullSafe(F.col("__by")), F.col("__b") == F.col("__ob")]) \
-        .drop("__by", "__ob")
-    within = Window.partitionBy(by, "__b").orderBy("__h", "__key")
-    return (joined.withColumn(out, F.col("__off") + F.row_number().over(within) - 1)
-            .drop("__key", "__h", "__b", "__off"))
+    within = Window.partitionBy(by, "__b").orderBy("__h", "__key").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (keys.join(offsets, on=[F.col(by).eqNullSafe(F.col("__by")), F.col("__b") == F.col("__ob")])
+              .select(F.col(by).alias("__sby"), F.col("__key").alias("__skey"),
+                      (F.col("__off") + F.coalesce(F.sum("__m").over(within), F.lit(0))).alias("__start")))
+    numbered = copy_index(rows, [by, "__key"])
+    ranked = numbered.join(starts, on=[F.col(by).eqNullSafe(F.col("__sby")), F.col("__key") == F.col("__skey")])
+    return (ranked.withColumn(out, F.col("__start") + F.col("__copy"))
+            .drop("__key", "__sby", "__skey", "__start", "__copy", "__copies"))
 
 
 def class_sizes(df: DataFrame, by: str = "is_late") -> DataFrame:

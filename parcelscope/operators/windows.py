@@ -12,35 +12,53 @@ def prior_mean(df: DataFrame, key: str, value: str, time_col: str, tie_cols: Seq
                out: str, bucket: str = "hour") -> DataFrame:
     """Mean of ``value`` over the same key's rows strictly earlier in (time, ties).
 
-    Rows equal in every ordering column are ranked arbitrarily among
-    themselves, so each later copy of a repeated row sees the earlier copies.
-    NULL where no earlier row exists.
+    Rows equal in every ordering column and in ``value`` are copies of one
+    another and are ranked arbitrarily among themselves, so each later copy
+    sees the earlier copies. NULL where no earlier row exists.
 
     A plain window partitioned by ``key`` would put a dominant key (say, one
-    seller with a third of all rows) into a single task. Instead rows are
-    grouped by (key, time bucket): per-bucket counts and sums are aggregated,
-    prefix sums run over the buckets of each key (a small table), and the
-    window that orders individual rows is partitioned by (key, bucket), so
-    one key's rows are spread across as many tasks as it has buckets.
+    seller with a third of all rows) into a single task. Instead:
+
+    * copies collapse map-side into distinct rows with a multiplicity;
+    * distinct rows are grouped by (key, time bucket): per-bucket counts and
+      sums are prefix-summed over each key's buckets (a small table), and the
+      window that orders distinct rows is partitioned by (key, bucket);
+    * copies of one distinct row are numbered per input partition
+      (:func:`copy_index`), so even a huge group of copies is spread over
+      many tasks, and copy k adds k earlier rows of its own value.
     """
     b = "__prior_bucket"
+    order_cols = [time_col, *tie_cols]
+    ident = [key, *order_cols, value]
     rows = df.withColumn(b, F.date_trunc(bucket, F.col(time_col)))
-    per_bucket = (rows.groupBy(key, b)
-                  .agg(F.count(F.col(value)).alias("__n"), F.sum(F.col(value).cast("double")).alias("__s")))
+    v = F.col(value).cast("double")
+    distinct = rows.groupBy(key, b, *order_cols, value).agg(F.count(F.lit(1)).alias("__m"))
+    weighted_n = F.when(F.col(value).isNotNull(), F.col("__m")).otherwise(F.lit(0))
+    weighted_s = F.coalesce(F.col("__m") * v, F.lit(0.0))
+    distinct = distinct.withColumns({"__wn": weighted_n, "__ws": weighted_s})
+    per_bucket = distinct.groupBy(key, b).agg(F.sum("__wn").alias("__bn"), F.sum("__ws").alias("__bs"))
     before = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         F.col(key).alias("__okey"), F.col(b).alias("__ob"),
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__n0"),
-        F.coalesce(F.sum("__s").over(before), F.lit(0.0)).alias("__s0"))
-    # Keys may be NULL; null-safe equality keeps their rows together.
-    joined = rows.join(offsets, on=[F.col(key).eqNullSafe(F.col("__okey")), F.col(b).eqNullSafe(F.col("__ob"))],
-                       how="left").drop("__okey", "__ob")
-    inner = (Window.partitionBy(key, b).orderBy(time_col, *tie_cols)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    n = F.col("__n0") + F.coalesce(F.count(F.col(value)).over(inner), F.lit(0))
-    s = F.col("__s0") + F.coalesce(F.sum(F.col(value).cast("double")).over(inner), F.lit(0.0))
-    mean = F.when(n > 0, s / n)
-    return joined.withColumn(out, mean).drop(b, "__n0", "__s0")
+        F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__n0"),
+        F.coalesce(F.sum("__bs").over(before), F.lit(0.0)).alias("__s0"))
+    inner = Window.partitionBy(key, b).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (distinct.join(offsets, on=[F.col(key).eqNullSafe(F.col("__okey")), F.col(b).eqNullSafe(F.col("__ob"))],
+                            how="left")
+              .select(*[F.col(c).alias(f"__d_{i}") for i, c in enumerate(ident)],
+                      (F.col("__n0") + F.coalesce(F.sum("__wn").over(inner), F.lit(0))).alias("__nb"),
+                      (F.col("__s0") + F.coalesce(F.sum("__ws").over(inner), F.lit(0.0))).alias("__sb")))
+    numbered = copy_index(rows, ident)
+    cond = None
+    for i, c in enumerate(ident):
+        term = F.col(c).eqNullSafe(F.col(f"__d_{i}"))
+        cond = term if cond is None else cond & term
+    joined = numbered.join(ranked, on=cond, how="inner")
+    own = F.when(F.col(value).isNotNull(), F.col("__copy")).otherwise(F.lit(0))
+    n = F.col("__nb") + own
+    s_ = F.col("__sb") + F.coalesce(F.col("__copy") * v, F.lit(0.0))
+    return (joined.withColumn(out, F.when(n > 0, s_ / n))
+            .drop(b, "__nb", "__sb", "__copy", "__copies", *[f"__d_{i}" for i in range(len(ident))]))
 
 
 def expanding_prior_mean_simple(df: DataFrame, key: str, value: str, order: Sequence[str], out: str) -> DataFrame:
@@ -70,3 +88,29 @@ def prior_event_mean(rows: DataFrame, events: DataFrame, key: str, row_time: str
                                                        F.col("__m").alias(out))
     return rows.join(picked, on=[rows[key].eqNullSafe(picked[key]), rows[row_time].eqNullSafe(picked[row_time])],
                      how="left").drop(picked[key]).drop(picked[row_time])
+
+
+def copy_index(df: DataFrame, keys: Sequence[str], index: str = "__copy", copies: str = "__copies") -> DataFrame:
+    """Number rows that are equal in ``keys`` 0..m-1 and attach m, without a per-key task.
+
+    Rows are counted per (key, input partition); those counts (a small table,
+    one row per partition that holds the key) are prefix-summed per key, and
+    rows are numbered within (key, input partition). A key with a third of
+    all rows is therefore numbered by as many tasks as there are input
+    partitions. Which copy gets which number is arbitrary; equal rows make
+    that immaterial.
+    """
+    keys = list(keys)
+    tagged = df.withColumn("__pid", F.spark_partition_id())
+    per = tagged.groupBy(*keys, "__pid").agg(F.count(F.lit(1)).alias("__mp"))
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select(*[F.col(k).alias(f"__o_{k}") for k in keys], F.col("__pid").alias("__o_pid"),
+                         F.coalesce(F.sum("__mp").over(before), F.lit(0)).alias("__poff"),
+                         F.sum("__mp").over(Window.partitionBy(*keys)).alias(copies))
+    local = tagged.withColumn("__local", F.row_number().over(Window.partitionBy(*keys, "__pid").orderBy(F.lit(1))) - 1)
+    cond = F.col("__pid") == F.col("__o_pid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__o_{k}"))
+    joined = local.join(offsets, on=cond, how="inner")
+    return (joined.withColumn(index, F.col("__poff") + F.col("__local"))
+            .drop("__pid", "__local", "__poff", "__o_pid", *[f"__o_{k}" for k in keys]))

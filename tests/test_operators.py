@@ -194,3 +194,33 @@ def test_describe_numeric_and_string_columns(spark):
     assert got["d"]["count"] == 3 and got["d"].p50 == 6.0 and got["d"].std == pytest.approx(np.std([2, 6, 8], ddof=1))
     assert (got["s"]["count"], got["s"].distinct, got["s"].top, got["s"].top_count) == (3, 2, "b", 2)
     assert got["s"].mean is None and got["i"].top is None
+
+
+def test_hash_rank_with_a_hot_group_of_copies(spark):
+    from parcelscope.functions.hashing import row_hash
+    # 300 copies of one row (a hot group) among 200 distinct rows, spread over 6 partitions.
+    rows = [("hot", 1, 0)] * 300 + [(f"o{i}", 1, 0) for i in range(200)]
+    df = spark.createDataFrame(rows, "order_id string, order_item_id int, is_late int").repartition(6)
+    ranked = sampling.hash_rank(df, "split").withColumn(
+        "h", row_hash("split", F.concat("order_id", F.lit(":"), F.col("order_item_id").cast("string"))))
+    got = ranked.select("order_id", "h", "__rank").collect()
+    assert sorted(r["__rank"] for r in got) == list(range(500))
+    ordered = sorted(got, key=lambda r: r["__rank"])
+    keys = [(r["h"], r["order_id"]) for r in ordered]
+    assert keys == sorted(keys)
+
+
+def test_seller_history_with_hot_copies_matches_plain_window(spark):
+    base = dt.datetime(2023, 1, 1)
+    rows = ([("A", base, "o1", 1, 1)] * 40 + [("A", base, "o1", 2, 0)] * 25
+            + [("A", base + dt.timedelta(minutes=5), "o2", 1, 1), ("B", base, "o3", 1, None),
+               ("A", base + dt.timedelta(days=2), "o4", 1, 0)] + [("B", base + dt.timedelta(hours=1), "o5", 1, 1)] * 7)
+    df = spark.createDataFrame(rows, "seller_id string, ts timestamp_ntz, order_id string, order_item_id int, is_late int")
+    df = df.repartition(5)
+    fast = prior_mean(df, "seller_id", "is_late", "ts", ["order_id", "order_item_id"], "p")
+    slow = expanding_prior_mean_simple(df, "seller_id", "is_late", ["ts", "order_id", "order_item_id"], "p")
+
+    def bag(frame):
+        return sorted((r.order_id, r.order_item_id, -1.0 if r.p is None else round(r.p, 12)) for r in frame.collect())
+    assert fast.count() == len(rows)
+    assert bag(fast) == bag(slow)
