@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.plans.bases import build_consolidated_base, build_processed_base
 from parcelscope.plans.master import build_master_base
-from parcelscope.session import checkpoint_root, ensure_checkpoint_dir
+from parcelscope.session import checkpoint_root, scratch_path
 from parcelscope.sources.readers import RawTables, load_raw_tables, read_table
 
 
@@ -33,7 +33,8 @@ def raw(spark: SparkSession, data_dir: str) -> RawTables:
 
 
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _memo(spark, data_dir, "master", lambda: build_master_base(raw(spark, data_dir)))
+    """The master base, stored once per session: nearly every job reads it."""
+    return _memo(spark, data_dir, "master", lambda: materialized(build_master_base(raw(spark, data_dir)), "master"))
 
 
 def consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,18 +44,22 @@ def consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed base, checkpointed: most model and metric jobs read it several times."""
     return _memo(spark, data_dir, "processed", lambda: materialized(
-        build_processed_base(consolidated(spark, data_dir), materialize=materialized)))
+        build_processed_base(consolidated(spark, data_dir), materialize=materialized), "processed"))
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared checkpoint folder.
+def materialized(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
 
-    Used before iterative work (model fits, searches) so every pass reads
-    the stored rows instead of re-running the joins, and so a lost executor
-    recomputes from the checkpoint rather than from the raw tables.
+    Used for tables that several passes read (the master base, the processed
+    base, model inputs) so every pass scans stored rows instead of re-running
+    the joins, and a lost executor recomputes from the stored table rather
+    than from the raw sources. Parquet keeps column pruning and predicate
+    pushdown for the readers, which take only the columns they need.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, f"materialized-{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:

@@ -28,11 +28,11 @@ def prior_mean(df: DataFrame, key: str, value: str, time_col: str, tie_cols: Seq
       many tasks, and copy k adds k earlier rows of its own value.
     """
     b = "__prior_bucket"
-    order_cols = [time_col, *tie_cols]
-    ident = [key, *order_cols, value]
+    order_cols = list(dict.fromkeys([time_col, *tie_cols]))
+    ident = list(dict.fromkeys([key, *order_cols, value]))
     rows = df.withColumn(b, F.date_trunc(bucket, F.col(time_col)))
     v = F.col(value).cast("double")
-    distinct = rows.groupBy(key, b, *order_cols, value).agg(F.count(F.lit(1)).alias("__m"))
+    distinct = rows.groupBy(b, *ident).agg(F.count(F.lit(1)).alias("__m"))
     weighted_n = F.when(F.col(value).isNotNull(), F.col("__m")).otherwise(F.lit(0))
     weighted_s = F.coalesce(F.col("__m") * v, F.lit(0.0))
     distinct = distinct.withColumns({"__wn": weighted_n, "__ws": weighted_s})
@@ -100,7 +100,7 @@ def copy_index(df: DataFrame, keys: Sequence[str], index: str = "__copy", copies
     partitions. Which copy gets which number is arbitrary; equal rows make
     that immaterial.
     """
-    keys = list(keys)
+    keys = list(dict.fromkeys(keys))
     tagged = df.withColumn("__pid", F.spark_partition_id())
     per = tagged.groupBy(*keys, "__pid").agg(F.count(F.lit(1)).alias("__mp"))
     before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
