@@ -94,3 +94,20 @@ def exact_percentiles_auto(df: DataFrame, col: str, probs: Sequence[float], pref
         clean = F.when(~F.isnan(x), x)
         return df.agg(*[F.percentile(clean, F.lit(float(p))).alias(f"{prefix}{i}") for i, p in enumerate(probs)])
     return exact_percentiles(df, col, probs, prefix=prefix)
+
+
+def grouped_percentiles_auto(df: DataFrame, group: Sequence[str], col: str, probs: Sequence[float],
+                             prefix: str = "q", small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+    """Grouped exact quantiles, choosing the cheaper method for the input size.
+
+    Up to ``small_rows`` input rows a per-group ``percentile`` buffer is
+    bounded by that many values and needs one pass; above it the
+    distributed selection is used.
+    """
+    if df.count() <= small_rows:
+        x = F.col(col).cast("double")
+        clean = F.when(~F.isnan(x), x)
+        return (df.groupBy(*group)
+                .agg(*[F.percentile(clean, F.lit(float(p))).alias(f"{prefix}{i}") for i, p in enumerate(probs)])
+                .where(F.col(f"{prefix}0").isNotNull()))
+    return grouped_exact_percentiles(df, group, col, probs, prefix=prefix)

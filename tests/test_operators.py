@@ -224,3 +224,15 @@ def test_seller_history_with_hot_copies_matches_plain_window(spark):
         return sorted((r.order_id, r.order_item_id, -1.0 if r.p is None else round(r.p, 12)) for r in frame.collect())
     assert fast.count() == len(rows)
     assert bag(fast) == bag(slow)
+
+
+def test_grouped_distributed_quantiles_match_numpy(spark):
+    from parcelscope.operators.quantiles import grouped_exact_percentiles
+    rng = np.random.default_rng(11)
+    data = {"a": rng.exponential(size=700), "b": np.round(rng.normal(size=400), 1)}
+    rows = [(g, float(v)) for g, vals in data.items() for v in vals]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r for r in grouped_exact_percentiles(df, ["g"], "x", [0.25, 0.5, 0.9], ranges=8).collect()}
+    for g, vals in data.items():
+        for i, p in enumerate([0.25, 0.5, 0.9]):
+            assert got[g][f"q{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
