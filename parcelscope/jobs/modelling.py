@@ -99,14 +99,16 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Fitted inputs and models already built in this process, per session and data
 # folder: the explanation, export and comparison jobs reuse the same fit.
-_FITTED: dict[tuple, object] = {}
+_FITTED: dict[tuple, tuple] = {}
 
 
-def _remember(spark: SparkSession, data_dir: str, what: str, build):
+def _remember(spark: SparkSession, data_dir: str, what, build):
     key = (id(spark), os.path.abspath(data_dir), what)
-    if key not in _FITTED:
-        _FITTED[key] = build()
-    return _FITTED[key]
+    held = _FITTED.get(key)
+    if held is None or held[0] is not spark:
+        held = (spark, build())
+        _FITTED[key] = held
+    return held[1]
 
 
 def _inputs(spark: SparkSession, data_dir: str, numeric=None, weight_scheme: str = "balanced") -> plan.ModelInputs:
