@@ -102,16 +102,23 @@ def master_inputs(raw: RawTables) -> MasterInputs:
     )
 
 
-def enrich_items(items: DataFrame, inputs: MasterInputs) -> DataFrame:
+def order_level(inputs: MasterInputs) -> DataFrame:
+    """Orders with their buyer, latest review and main payment type (one row per order and buyer)."""
+    return (inputs.orders
+            .join(inputs.buyers, on="customer_id", how="inner")
+            .join(inputs.reviews, on="order_id", how="left")
+            .join(inputs.payments, on="order_id", how="left"))
+
+
+def enrich_items(items: DataFrame, inputs: MasterInputs, orders: DataFrame | None = None) -> DataFrame:
     """Attach order, buyer, review, payment, seller, product and location data to item rows.
 
     ``items`` may be a batch or a streaming DataFrame; everything else is
-    static. Output has the master columns in order.
+    static. ``orders`` is a prebuilt :func:`order_level` table (a stored one,
+    for streams, so micro-batches do not redo the order-level joins). Output
+    has the master columns in order.
     """
-    orders = (inputs.orders
-              .join(inputs.buyers, on="customer_id", how="inner")
-              .join(inputs.reviews, on="order_id", how="left")
-              .join(inputs.payments, on="order_id", how="left"))
+    orders = orders if orders is not None else order_level(inputs)
     rows = (items.join(orders, on="order_id", how="inner")
             .join(inputs.sellers, on="seller_id", how="left")
             .join(inputs.products, on="product_id", how="left")

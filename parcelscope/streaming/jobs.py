@@ -11,13 +11,14 @@ per state or per day, which stays small.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelscope.operators.rates import rate_columns
-from parcelscope.plans.master import MASTER_COLUMNS, enrich_items, master_inputs
+from parcelscope.plans.master import MASTER_COLUMNS, enrich_items, master_inputs, order_level
 from parcelscope.session import scratch_path
 from parcelscope.sources.readers import load_raw_tables, read_table
 from parcelscope.sources.schemas import ORDER_ITEMS, SHOP_ORDERS
@@ -90,7 +91,13 @@ def run_master_ingest(spark: SparkSession, source_dir: str, static_dir: str, out
     restarted query neither drops nor repeats rows.
     """
     items = stream_table(spark, source_dir, ORDER_ITEMS, pattern)
-    enriched = enrich_items(items, master_inputs(load_raw_tables(spark, static_dir))).select(*MASTER_COLUMNS)
+    inputs = master_inputs(load_raw_tables(spark, static_dir))
+    # The order-level joins and reductions of the static tables are done once
+    # and stored; each micro-batch then joins its items to stored rows.
+    orders_path = f"{checkpoint.rstrip('/')}-static-orders-{uuid.uuid4().hex}"
+    order_level(inputs).write.mode("errorifexists").parquet(orders_path)
+    orders = spark.read.parquet(orders_path)
+    enriched = enrich_items(items, inputs, orders=orders).select(*MASTER_COLUMNS)
     writer = enriched.writeStream.outputMode("append").format("parquet").option("path", output)
     return _run(writer, checkpoint, once)
 
