@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.buckets import bucketize
 from parcelscope.functions.timeparts import whole_days, year_month
-from parcelscope.operators.quantiles import exact_percentiles
+from parcelscope.operators.quantiles import exact_percentiles_auto
 from parcelscope.operators.rates import bucket_rates, rate_by, ranked_top, rate_columns
 
 INF = math.inf
@@ -145,8 +145,8 @@ def seller_scorecard(processed: DataFrame) -> DataFrame:
 def late_rate_by_price_decile(master: DataFrame) -> DataFrame:
     """Rates per item-price decile of labelled rows; edges are exact interpolated quantiles."""
     rows = master.where(F.col("is_late").isNotNull() & F.col("price").isNotNull())
-    # Prices are continuous: the exact quantiles come from the distributed selection.
-    edges = exact_percentiles(rows, "price", [q / 10 for q in range(1, 10)], prefix="__q").crossJoin(
+    # Prices are continuous: above a bounded size the exact quantiles come from the distributed selection.
+    edges = exact_percentiles_auto(rows, "price", [q / 10 for q in range(1, 10)], prefix="__q").crossJoin(
         rows.agg(F.max("price").alias("__max")))
     edge_list = F.array(*[F.col(f"__q{i}") for i in range(9)], F.col("__max"))
     # The smallest d with price <= q_d: count the edges strictly below the price.
