@@ -236,3 +236,11 @@ def test_grouped_distributed_quantiles_match_numpy(spark):
     for g, vals in data.items():
         for i, p in enumerate([0.25, 0.5, 0.9]):
             assert got[g][f"q{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
+
+
+def test_expected_columns_report_warns_without_failing(spark, caplog):
+    df = spark.createDataFrame([(1, 2.0)], "is_late int, product_weight_g double")
+    with caplog.at_level("WARNING"):
+        got = {r.column_name: r.present for r in relational.require_columns(df, ["is_late", "Is_Late", "x"]).collect()}
+    assert got == {"is_late": True, "Is_Late": False, "x": False}
+    assert "Is_Late" in caplog.text
