@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from parcelscope.llm.common import stored, unit_hash, word_count
 
 RANK_RANGES = 4096
+BROADCAST_SOURCES = 10_000
 
 
 def source_targets(totals: DataFrame, weights: Sequence[float], share: float, max_repeats: float) -> DataFrame:
@@ -106,17 +107,18 @@ def plan_mix(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share: floa
              .where((F.struct("rank", "doc_id") > F.col("cut")) & (F.abs(F.col("size") - F.col("gap")) < F.col("gap"))))
     extra = (later.groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "rank", "doc_id")).alias("e"))
              .select(F.col("source").alias("__x"), F.struct("e.rank", "e.doc_id").alias("extra")))
-    return (targets.join(cuts.select("__s", "cut"), F.col("source").eqNullSafe(F.col("__s")), "left")
+    return stored(targets.join(cuts.select("__s", "cut"), F.col("source").eqNullSafe(F.col("__s")), "left")
             .join(extra, F.col("source").eqNullSafe(F.col("__x")), "left")
-            .select("source", "source_size", "target", "whole", "rate", "cut", "extra"))
+            .select("source", "source_size", "target", "whole", "rate", "cut", "extra"), "mix-plan")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, importance: Column | None = None, seed: int = 17) -> DataFrame:
     """``docs`` with its source's plan columns and ``copies``, how often the mix takes each row.
 
-    The plan has one row per source, so documents are not shuffled when it is
-    small enough to broadcast.
+    The plan has one row per source. Up to ``BROADCAST_SOURCES`` of them are
+    sent to the documents; beyond that, adaptive execution plans the join.
     """
+    plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
     p = plan.select(*[F.col(c).alias(f"__mix_{c}") for c in plan.columns])
     rank = _rank(docs["doc_id"], F.lit(1.0) if importance is None else importance, F.col("__mix_rate"), seed)
     place = F.struct(rank.alias("rank"), docs["doc_id"].alias("doc_id"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import language_id, mixing, sharding, url_rules
+from parcelscope.llm import decontamination, language_id, mixing, sharding, url_rules, warc
 from parcelscope.llm.common import table
+from parcelscope.session import scratch_path
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
@@ -16,6 +17,20 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.filter_urls(table(spark, data_dir, "pages"), URL_RULES)
 
 
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, verbatim or with few edits; one row per document and item."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = decontamination.mark_leaks(docs, table(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.edits")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, then read the archives back: what each record holds."""
+    folder = scratch_path(spark, "warc")
+    warc.write_archive(table(spark, data_dir, "pages"), folder)
+    return warc.read_archive(spark, folder, payloads=False).drop("payload", "url")
+
+
 def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, by a model that never saw the held-out quarter."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", F.coalesce(language_id.held_out(F.col("doc_id")), F.lit(False)))
