@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import decontamination, language_id, mixing, sharding, url_rules, warc
+from parcelscope.llm import decontamination, language_id, mixing, sharding, similar_sets, url_rules, warc
 from parcelscope.llm.common import table
 from parcelscope.session import scratch_path
 
@@ -38,6 +38,11 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.predict_language(docs, model, keep=["doc_id", "held_out"])
 
 
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles, directly or through others."""
+    return similar_sets.group_similar(table(spark, data_dir, "documents"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents to eight shards of near equal bytes, equal texts together."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
