@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import decontamination, language_id, mixing, sharding, similar_sets, url_rules, warc
+from parcelscope.llm import decontamination, language_id, mixing, neighbour_graph, sharding, similar_sets, url_rules, warc
 from parcelscope.llm.common import table
 from parcelscope.session import scratch_path
 
@@ -51,6 +51,11 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("__slot").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors, by inner product, of every vector whose id is divisible by twenty."""
+    return neighbour_graph.nearest(table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0)
+
+
 def mix_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix weighted by source takes of every document."""
     return mixing.mixed_words(table(spark, data_dir, "documents"))

@@ -12,10 +12,11 @@ The size at which one method takes over is the one with the fewest keys for
 the sizes at hand; sets near it use both. Keys of two elements are rarely
 shared by chance, so almost everything that meets is similar.
 
-Groups of near copies would meet in all pairs. So lists are first scanned
-with one pivot per list; sets linked so far fall into components, and only
-sets of different components that still meet are compared afterwards. No
-link that could join two components is left out.
+Groups of near copies would meet in all pairs. So the lists only say which sets
+met the first set of a list, its pivot. Each pivot is compared with those that met
+it, and links join sets into components. Sets that met the same pivot and are
+still apart are then compared exactly, block by block, components that have become large
+not within themselves. No link that could join two components is left out.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from parcelscope.llm.shingles import mix, shingle_sets
 
 COMMON_SHARE = 0.002  # of the documents: a shingle in more of them counts as common
 LARGEST_SMALL = 64
+BLOCK_SHINGLES = 150_000  # of the sets that one task compares with others at a time
+BROADCAST_IDS = 1_000_000
 _A, _B = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 
 
@@ -151,7 +154,7 @@ def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             again[0] = True
         end = len(key) if last else len(key) - 1
         out = again[:end]
-        made = pa.RecordBatch.from_arrays([pa.array(key[:end][out]), pa.array(ids[:end][out]), pa.array(first[run[:end]][out])], ["key", "doc_id", "pivot"])
+        made = pa.RecordBatch.from_arrays([pa.array(ids[:end][out]), pa.array(first[run[:end]][out])], ["doc_id", "pivot"])
         if not last:
             pivot = (key[-1], first[run[-1]]) if end and key[-1] == key[-2] or pivot is not None and pivot[0] == key[-1] else None
             key, ids = key[-1:], ids[-1:]
@@ -171,26 +174,62 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())], ["doc_id", "elements"])
 
 
-def _overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        linked = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = np.sort(np.concatenate([x, y]))
-            shared = int((both[1:] == both[:-1]).sum())
-            linked.append(100 * shared >= 75 * (len(both) - shared))
-        yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-
-def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets link. Only texts that some pair names are read into sets."""
-    pairs = stored(pairs, "set-pairs")
-    named = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = docs.join(named, F.col("doc_id") == F.col("id"), "left_semi")
-    sets = stored(texts.mapInArrow(_pack, "doc_id bigint, elements binary"), "sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("y"))
-    return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_overlaps, "a bigint, b bigint"), "set-links")
+def _compare(rows: pa.Table) -> pa.Table:
+    """Links between the two sides of a group, or within it if it has one side; only as many as join its components."""
+    ids, roots, sides = (rows[c].to_numpy() for c in ("doc_id", "root", "side"))
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for chunk in rows["elements"].chunks for x in chunk]
+    sizes = np.array([len(x) for x in sets])
+    base = np.flatnonzero(sides == 0)
+    others = np.flatnonzero(sides == 1) if (sides == 1).any() else base
+    elements, owner = np.concatenate([sets[i] for i in base]), np.repeat(base, sizes[base])
+    order = np.argsort(elements, kind="stable")
+    elements, owner = elements[order], owner[order]
+    label, links = roots.copy(), []
+    for y in others:
+        low, high = np.searchsorted(elements, sets[y]), np.searchsorted(elements, sets[y], "right")
+        found = high - low
+        low, found = low[found > 0], found[found > 0]
+        at = np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())
+        shared = np.bincount(owner[at], minlength=len(sets))
+        linked = np.flatnonzero((100 * shared >= 75 * (sizes + sizes[y] - shared)) & (shared > 0) & (label != label[y]))
+        for group, first in zip(*np.unique(label[linked], return_index=True)):
+            links.append((ids[y], ids[linked[first]]))
+            label[label == group] = label[y]
+    return pa.Table.from_pylist([{"a": a, "b": b} for a, b in links], pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+
+def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``groups`` has ``part`` (what is compared together), ``side``, ``id`` and ``root``."""
+    rows = groups.join(sets, F.col("id") == F.col("doc_id")).select("part", "side", "doc_id", "root", "elements")
+    return stored(rows.groupBy("part").applyInArrow(_compare, "a bigint, b bigint"), "set-links")
+
+
+def _with_pivots(met: DataFrame) -> DataFrame:
+    """Groups of a pivot and a bounded share of the sets that met it."""
+    blocks = met.groupBy("pivot").agg(F.ceil(F.sum("n_doc_id") / BLOCK_SHINGLES).alias("blocks"))
+    members = met.join(blocks, "pivot").withColumn("part", F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "blocks")))
+    return (members.select("part", F.lit(1).alias("side"), F.col("doc_id").alias("id"))
+            .unionByName(members.select("part", F.lit(0).alias("side"), F.col("pivot").alias("id")).distinct()).withColumn("root", F.col("id")))
+
+
+def _among_members(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """Groups that bring together all sets that met one pivot and lie in different components."""
+    placed = met.join(roots, F.col("doc_id") == F.col("node"), "left").select("pivot", "doc_id", F.col("n_doc_id").alias("n"), F.coalesce("root", "doc_id").alias("root"))
+    apart = placed.groupBy("pivot").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("pivot")
+    per_root = placed.join(apart, "pivot").groupBy("pivot", "root").agg(F.sum("n").alias("weight"))
+    # A component that fills a block of its own is not compared within itself; small ones share blocks.
+    large = F.col("weight") >= BLOCK_SHINGLES
+    kinds = per_root.withColumn("kind", F.struct(large.alias("large"), F.when(large, F.col("root")).otherwise(F.lit(0)).alias("root")))
+    blocks = kinds.groupBy("pivot", "kind").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
+    members = stored(placed.join(kinds.select("pivot", "root", "kind"), ["pivot", "root"]).join(blocks, ["pivot", "kind"])
+                     .select("pivot", F.xxhash64("kind", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block"), "kind", F.col("doc_id").alias("id"), "root"), "set-apart")
+    cells = members.select("pivot", "block", "kind").distinct()
+    pairs = (cells.join(cells.select("pivot", F.col("block").alias("other"), F.col("kind").alias("other_kind")), "pivot")
+             .where((F.col("block") <= F.col("other")) & ((F.col("kind") != F.col("other_kind")) | ~F.col("kind.large")))
+             .select("pivot", "block", "other", F.xxhash64("pivot", "block", "other").alias("part")))
+    sides = (pairs.select("pivot", "block", "part", F.lit(0).alias("side"))
+             .unionByName(pairs.where("block != other").select("pivot", F.col("other").alias("block"), "part", F.lit(1).alias("side"))))
+    return sides.join(members, ["pivot", "block"]).select("part", "side", "id", "root")
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
@@ -219,24 +258,19 @@ def group_similar(docs: DataFrame) -> DataFrame:
     first_of = stored(usable.join(same, ["n_shingles", "f1", "f2"]).select("doc_id", "n_shingles", "first").distinct(), "set-copies")
 
     postings = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_post(shared, boundary), "key bigint, doc_id bigint")
-    met = postings.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_meetings, "key bigint, doc_id bigint, pivot bigint")
-    met = stored(met, "set-meetings")
-    as_first = lambda rows, column: (rows.join(first_of.select(F.col("doc_id").alias(column), F.col("first").alias("__f"), F.col("n_shingles").alias(f"n_{column}")), column)
-                                     .drop(column).withColumnRenamed("__f", column))
-    fits = (4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")) & (F.col("a") != F.col("b"))
-
-    with_pivot = as_first(as_first(met.groupBy(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).agg(F.count(F.lit(1)).alias("n")), "a"), "b")
-    nearest = with_pivot.where(fits).groupBy("a").agg(F.max(F.struct("n", "b"))["b"].alias("b"))
-    links = _verify(nearest, docs)
-    roots = components(links)
-
-    members = as_first(met.select("key", F.col("doc_id").alias("a")), "a").distinct()
-    placed = members.join(roots, F.col("a") == F.col("node"), "left").select("key", "a", "n_a", F.coalesce("root", "a").alias("root"))
-    open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    placed = stored(placed.join(open_keys, "key"), "set-open")
-    other = placed.select("key", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("root").alias("other_root"))
-    rest = placed.join(other, "key").where((F.col("root") < F.col("other_root")) & fits).select("a", "b").distinct()
-    roots = stored(components(links.unionByName(_verify(rest, docs))), "set-roots")
+    met = postings.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_meetings, "doc_id bigint, pivot bigint").distinct()
+    for column in ("doc_id", "pivot"):  # sets stand for all their copies
+        copies = first_of.select(F.col("doc_id").alias(column), F.col("first").alias("__first"), F.col("n_shingles").alias(f"n_{column}"))
+        met = met.join(copies, column).drop(column).withColumnRenamed("__first", column)
+    met = stored(met.where("doc_id != pivot").distinct(), "set-meetings")
+
+    named = met.select(F.col("doc_id").alias("id")).unionByName(met.select(F.col("pivot").alias("id"))).distinct()
+    named = stored(named, "set-named")
+    named = F.broadcast(named) if named.count() <= BROADCAST_IDS else named
+    sets_of = stored(docs.join(named, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(_pack, "doc_id bigint, elements binary"), "sets")
+    links = _links(_with_pivots(met), sets_of)
+    links = links.unionByName(_links(_among_members(met, components(links)), sets_of))
+    roots = stored(components(links), "set-roots")
 
     grouped = (first_of.select("doc_id", "first").join(roots, F.col("first") == F.col("node"), "left")
                .select(F.col("doc_id").alias("__id"), F.coalesce("root", "first").alias("component_id")))
