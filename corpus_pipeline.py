@@ -14,6 +14,8 @@ from parcelscope.llm.common import stored, table
 
 STAGES = [
     ("language", stages.keep_known_language),
+    ("similar", stages.keep_one_of_similar),
+    ("benchmark", stages.drop_benchmark_leaks),
     ("mix", stages.mix_sources),
     ("shards", stages.deal_shards),
 ]

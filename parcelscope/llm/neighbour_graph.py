@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.llm.common import stored
@@ -40,16 +40,18 @@ def _block(node: Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(node), F.lit(blocks)).cast("int")
 
 
-def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
-    flat = pa.concat_arrays([c.flatten() for c in column.chunks]) if column.num_chunks else pa.array([], pa.float32())
-    return flat.to_numpy(zero_copy_only=False).reshape(-1, size)
-
-
 def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Flat values and offsets of a list column."""
-    lengths = np.concatenate([np.zeros(1, np.int64), *(c.value_lengths().to_numpy(zero_copy_only=False) for c in column.chunks)]).astype(np.int64)
-    values = [c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks]
-    return np.concatenate(values) if values else np.zeros(0), np.cumsum(lengths)
+    chunks = [c for c in column.chunks if len(c)]
+    if not chunks:
+        return np.zeros(0, np.int64), np.zeros(1, np.int64)
+    lengths = np.concatenate([np.zeros(1, np.int64), *(c.value_lengths().to_numpy(zero_copy_only=False) for c in chunks)])
+    return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) if c.value_lengths().to_numpy(zero_copy_only=False).any() else np.zeros(0, np.int64)
+                           for c in chunks]), np.cumsum(lengths)
+
+
+def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
+    return _lists(column)[0].astype(np.float32, copy=False).reshape(-1, size)
 
 
 def best_of(owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +146,13 @@ def build_graph(vectors: DataFrame, size: int, count: int, neighbours: int = 24,
                 block_size: int = 4096) -> DataFrame:
     """``id`` and ``members`` (ids of near vectors) for every row of ``vectors`` (``id``, ``vector`` of floats)."""
     blocks = -(-count // block_size)
-    near = stored(vectors.withColumn("block", _block(F.col("id"), blocks)).groupBy("block").applyInArrow(_first_lists(size, neighbours), NEAR), "graph")
+    # Two ways of cutting the vectors into blocks, so that lists lead out of every block.
+    starts = [vectors.withColumn("block", F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(blocks)).cast("int"))
+              .groupBy("block").applyInArrow(_first_lists(size, neighbours), NEAR) for salt in range(min(2, blocks))]
+    near = starts[0]
+    for more in starts[1:]:
+        near = near.unionByName(more)
+    near = stored(near.withColumn("block", _block(F.col("id"), blocks)).groupBy("block").applyInArrow(_merge(neighbours), NEAR), "graph")
     for _ in range(rounds if blocks > 1 else 0):
         lists = stored(_with_listing(near, listed_by).withColumn("block", _block(F.col("id"), blocks)), "graph-lists")
         named = lists.select(F.col("block").alias("at"), F.explode("members").alias("named")).distinct()
@@ -218,17 +226,26 @@ def nearest(rows: DataFrame, id_column: str, vector_column: str, is_query: Colum
     """
     exact = stored(usable_vectors(rows, id_column, vector_column), "vectors")
     lengths = exact.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size, count = (lengths["size"], lengths["count"]) if lengths else (1, 0)
+    size = lengths["size"] if lengths else 1
     exact = exact.where(F.size("vector") == size)
-    # Lists are ordered by direction of equal length: scaled so that components fit single precision.
-    vectors = stored(exact.withColumn("vector", F.col("vector").cast("array<float>")), "vectors")
-    graph = build_graph(vectors, size, max(1, count))
-    chosen = vectors.join(exact.select(F.col("id").alias(id_column)).where(is_query), F.col("id") == F.col(id_column), "left_semi")
-    found = search_graph(graph, vectors, chosen, size, chosen.count())
-    pairs = found.select(F.col("id").alias("query_id"), F.explode(F.slice("ids", 1, 2 * k)).alias("vec_id"))
+    # Equal vectors are one node of the graph, so a vector with very many copies can't fill the lists around it.
+    # Only the k + 1 smallest ids of each can be in a result; Spark cuts to them before it shuffles.
+    order = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    same = stored(exact.withColumn("copy", order).where(F.col("copy") <= k + 1).groupBy("vector")
+                  .agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")), "vectors")
+    nodes = stored(same.select("id", F.col("vector").cast("array<float>").alias("vector")), "vectors")
+    count = nodes.count()
+    asked = stored(exact.select(F.col("id").alias(id_column), "vector").where(is_query)
+                   .join(same.select("vector", F.col("id").alias("node")), "vector").select(F.col(id_column).alias("query_id"), "node"), "queries")
+    chosen = nodes.join(asked.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    found = search_graph(build_graph(nodes, size, max(1, count)), nodes, chosen, size, chosen.count())
+
+    pairs = found.select(F.col("id").alias("node"), F.explode(F.concat(F.array("id"), F.slice("ids", 1, 2 * k))).alias("near"))
     product = F.aggregate(F.zip_with("x", "y", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    scored = (pairs.join(exact.select(F.col("id").alias("query_id"), F.col("vector").alias("x")), "query_id")
-              .join(exact.select(F.col("id").alias("vec_id"), F.col("vector").alias("y")), "vec_id").select("query_id", "vec_id", product.alias("score")))
+    scored = (pairs.join(same.select(F.col("id").alias("node"), F.col("vector").alias("x")), "node")
+              .join(same.select(F.col("id").alias("near"), F.col("vector").alias("y"), "ids"), "near")
+              .select("node", product.alias("score"), F.explode("ids").alias("vec_id")))
+    hits = asked.join(scored, "node").where("vec_id != query_id")
     ordered = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id", "score"))), 1, k)
-    return (scored.groupBy("query_id").agg(ordered.alias("best")).select("query_id", F.posexplode("best").alias("place", "hit"))
+    return (hits.groupBy("query_id").agg(ordered.alias("best")).select("query_id", F.posexplode("best").alias("place", "hit"))
             .select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import decontamination, language_id, mixing, neighbour_graph, sharding, similar_sets, url_rules, warc
+from parcelscope.llm import decontamination, language_id, line_dedup, mixing, neighbour_graph, sharding, similar_sets, surrogates, url_rules, warc
 from parcelscope.llm.common import table
 from parcelscope.session import scratch_path
 
@@ -17,6 +17,15 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.filter_urls(table(spark, data_dir, "pages"), URL_RULES)
 
 
+def replace_personal_data(spark: SparkSession, data_dir: str, key: str = "parcelscope") -> DataFrame:
+    """All documents with personal data replaced by surrogates; fails if two values of the corpus would get the same one."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    shared = surrogates.collisions(surrogates.replacements(docs, key)).take(1)
+    if shared:
+        raise ValueError(f"a surrogate stands for several values: {shared[0]}")
+    return surrogates.replace_personal_data(docs, key).withColumnRenamed("__replaced", "replaced")
+
+
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with few edits; one row per document and item."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
@@ -43,6 +52,12 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_sets.group_similar(table(spark, data_dir, "documents"))
 
 
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that an earlier document or line has, verbatim or with one edit."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).withColumnRenamed("__removed", "removed_lines")
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents to eight shards of near equal bytes, equal texts together."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")

@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import language_id, mixing, sharding
+from parcelscope.llm import decontamination, language_id, mixing, sharding, similar_sets
+from parcelscope.llm.common import stored, table
+
+BROADCAST_IDS = 1_000_000
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -18,6 +21,20 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.where(F.col("__found") != language_id.UNKNOWN).select(*docs.columns)
 
 
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of every group of similar ones, and all that resemble none."""
+    groups = similar_sets.group_similar(docs)
+    spare = stored(groups.where("component_id != doc_id").select(F.col("doc_id").alias("__spare")), "spare-documents")
+    spare = F.broadcast(spare) if spare.count() <= BROADCAST_IDS else spare
+    return docs.join(spare, F.col("doc_id") == F.col("__spare"), "left_anti")
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item, verbatim or with few edits."""
+    marked = decontamination.mark_leaks(docs, table(spark, data_dir, "benchmark"), name="__leaks_found")
+    return marked.where(F.size("__leaks_found") == 0).select(*docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their target weights."""
     return mixing.mix_sources(docs)
