@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 # First names by gender and script; a surrogate is drawn from the same list.
 FIRST_NAMES = {
@@ -143,7 +143,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             columns[at] = pa.array([t for t, _ in done], pa.string())
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "__replaced"])
 
-    out = rows.mapInArrow(run, StructType([*rows.schema.fields]).add("__replaced", "int"))
+    out = rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("__replaced", IntegerType())]))
     return out.select(*[F.col(f"__{i}").alias(c) for i, c in enumerate(docs.columns)], "__replaced")
 
 
