@@ -12,8 +12,8 @@ predicates on the distance cheap.
 Points are in degrees. The result is NULL when a coordinate is NULL or NaN
 or a latitude lies outside [-90, 90]; identical points give 0. Where the
 longitude iteration does not settle (within about half a degree of the
-antipode) the great circle on the sphere of equal volume is used, which is
-within 0.5 % there.
+antipode) the starting azimuth is found by bisection instead: the longitude
+that a geodesic reaches grows with it.
 """
 
 from __future__ import annotations
@@ -29,14 +29,47 @@ from pyspark.sql import types as T
 WGS84_A = 6378137.0                 # semi-major axis, metres
 WGS84_F = 1 / 298.257223563         # flattening
 WGS84_B = (1 - WGS84_F) * WGS84_A   # semi-minor axis, metres
-MEAN_RADIUS_M = 6371008.7714        # radius of the sphere of equal volume
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-12
 
 
+def _arc_km(sigma: np.ndarray, c2a: np.ndarray, c2sm: np.ndarray) -> np.ndarray:
+    """Length of the arc ``sigma`` of a geodesic; ``c2a`` is the squared cosine of its azimuth at the equator."""
+    ss, cs = np.sin(sigma), np.cos(sigma)
+    u_sq = c2a * (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
+    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+    d_sigma = big_b * ss * (c2sm + big_b / 4 * (cs * (-1 + 2 * c2sm * c2sm)
+                                                - big_b / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
+    return WGS84_B * big_a * (sigma - d_sigma) / 1000.0
+
+
+def _near_antipode_km(u1: np.ndarray, u2: np.ndarray, big_l: np.ndarray) -> np.ndarray:
+    """Distances between reduced latitudes ``u1`` and ``u2`` by bisection on the starting azimuth."""
+    f = WGS84_F
+    turn = np.abs(np.remainder(big_l + np.pi, 2 * np.pi) - np.pi)
+    # By symmetry the start can be the point further from the equator, in the south.
+    start, end = np.where(np.abs(u1) >= np.abs(u2), u1, u2), np.where(np.abs(u1) >= np.abs(u2), u2, u1)
+    end = np.where(start > 0, -end, end)
+    start = -np.abs(start)
+    low, high = np.zeros_like(turn), np.full_like(turn, np.pi)
+    for _ in range(60):
+        azimuth = (low + high) / 2
+        north = np.cos(azimuth) * np.cos(start)
+        sa = np.sin(azimuth) * np.cos(start)
+        north_end = np.sqrt(np.maximum(north ** 2 + np.cos(end) ** 2 - np.cos(start) ** 2, 0.0))
+        sigma1, sigma2 = np.arctan2(np.sin(start), north), np.arctan2(np.sin(end), north_end)
+        sigma, c2a, c2sm = sigma2 - sigma1, 1 - sa * sa, np.cos(sigma1 + sigma2)
+        on_sphere = np.arctan2(sa * np.sin(end), north_end) - np.arctan2(sa * np.sin(start), north)
+        c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+        reached = on_sphere - (1 - c) * f * sa * (sigma + c * np.sin(sigma) * (c2sm + c * np.cos(sigma) * (-1 + 2 * c2sm * c2sm)))
+        low, high = np.where(reached < turn, azimuth, low), np.where(reached < turn, high, azimuth)
+    return _arc_km(sigma, c2a, c2sm)
+
+
 def vincenty_km(lat1: np.ndarray, lng1: np.ndarray, lat2: np.ndarray, lng2: np.ndarray) -> np.ndarray:
     """Distances in km for arrays of points; NaN where an input is invalid."""
-    f, b = WGS84_F, WGS84_B
+    f = WGS84_F
     valid = ~(np.isnan(lat1) | np.isnan(lng1) | np.isnan(lat2) | np.isnan(lng2))
     valid &= (np.abs(lat1) <= 90) & (np.abs(lat2) <= 90)
     phi1, phi2 = np.radians(np.where(valid, lat1, 0.0)), np.radians(np.where(valid, lat2, 0.0))
@@ -66,15 +99,10 @@ def vincenty_km(lat1: np.ndarray, lng1: np.ndarray, lat2: np.ndarray, lng2: np.n
             active &= step >= TOLERANCE
             if not active.any():
                 break
-        u_sq = c2a * (WGS84_A ** 2 - b ** 2) / b ** 2
-        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-        d_sigma = big_b * ss * (c2sm + big_b / 4 * (cs * (-1 + 2 * c2sm * c2sm)
-                                                    - big_b / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
-        ellipsoid = b * big_a * (sigma - d_sigma) / 1000.0
-        hav = np.sin((phi2 - phi1) / 2) ** 2 + np.cos(phi1) * np.cos(phi2) * np.sin(big_l / 2) ** 2
-        sphere = 2 * MEAN_RADIUS_M / 1000.0 * np.arcsin(np.minimum(1.0, np.sqrt(hav)))
-    out = np.where(ss == 0, 0.0, np.where(active, sphere, ellipsoid))
+        ellipsoid = _arc_km(sigma, c2a, c2sm)
+    if active.any():
+        ellipsoid[active] = _near_antipode_km(u1[active], u2[active], big_l[active])
+    out = np.where(ss == 0, np.where(active, ellipsoid, 0.0), ellipsoid)
     return np.where(valid, out, np.nan)
 
 

@@ -8,24 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.plans.bases import build_consolidated_base, build_processed_base
 from parcelscope.plans.master import build_master_base
-from parcelscope.session import checkpoint_root, scratch_path
+from parcelscope.session import checkpoint_root, stored
 from parcelscope.sources.readers import RawTables, load_raw_tables, read_table
 
 
-# Plans already built in this process, per session and data folder. A
-# DataFrame is an immutable description of work, so handing the same one to
-# several jobs only saves re-analysing the joins; the processed base is also
-# checkpointed once here.
-_PLANS: dict[tuple[int, str, str], DataFrame] = {}
+# Processed bases already stored by this process, per session and input version.
+_STORED: dict[tuple, tuple[SparkSession, DataFrame]] = {}
 
 
-def _memo(spark: SparkSession, data_dir: str, kind: str, build) -> DataFrame:
-    key = (id(spark), os.path.abspath(data_dir), kind)
-    df = _PLANS.get(key)
-    if df is None or df.sparkSession is not spark:
-        df = build()
-        _PLANS[key] = df
-    return df
+def input_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Names, sizes and change times of the files below ``data_dir``: equal only while the inputs are."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def raw(spark: SparkSession, data_dir: str) -> RawTables:
@@ -33,33 +32,25 @@ def raw(spark: SparkSession, data_dir: str) -> RawTables:
 
 
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master base, stored once per session: nearly every job reads it."""
-    return _memo(spark, data_dir, "master", lambda: materialized(build_master_base(raw(spark, data_dir)), "master"))
+    """The master base as a plan: each job runs only the joins and columns that it uses."""
+    return build_master_base(raw(spark, data_dir))
 
 
 def consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _memo(spark, data_dir, "consolidated", lambda: build_consolidated_base(master(spark, data_dir)))
+    return build_consolidated_base(master(spark, data_dir))
 
 
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed base, checkpointed: most model and metric jobs read it several times."""
-    return _memo(spark, data_dir, "processed", lambda: materialized(
-        build_processed_base(consolidated(spark, data_dir), materialize=materialized), "processed"))
-
-
-def materialized(df: DataFrame, name: str = "table") -> DataFrame:
-    """``df`` written once as Parquet under the shared checkpoint folder and read back.
-
-    Used for tables that several passes read (the master base, the processed
-    base, model inputs) so every pass scans stored rows instead of re-running
-    the joins, and a lost executor recomputes from the stored table rather
-    than from the raw sources. Parquet keeps column pruning and predicate
-    pushdown for the readers, which take only the columns they need.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, f"materialized-{name}")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """The processed base, stored once for as long as the inputs stay as they are: most model jobs read it several times."""
+    key = (id(spark), input_version(spark, data_dir))
+    held = _STORED.get(key)
+    if held is None or held[0] is not spark:
+        base = build_processed_base(consolidated(spark, data_dir), materialize=materialized)
+        held = _STORED[key] = (spark, materialized(base, "processed"))
+    return held[1]
+
+
+materialized = stored
 
 
 def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:

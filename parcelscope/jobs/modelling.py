@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.jobs import common
 from parcelscope.jobs.bases import BASE_CTES
 from parcelscope.ml.features import CATEGORICAL, KEYS, LABEL, NUMERIC
-from parcelscope.ml.models import BoostingParams
+from parcelscope.ml.models import BoostingParams, logistic_regression
 from parcelscope.operators import encoding, metrics, sampling
 from parcelscope.operators.cleaning import fit_medians
 from parcelscope.plans import modelling as plan
@@ -97,13 +95,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- fitted models -----------------------------------------------------------
 
-# Fitted inputs and models already built in this process, per session and data
-# folder: the explanation, export and comparison jobs reuse the same fit.
+# Fitted inputs and models already built in this process, per session and input
+# version: the explanation, export and comparison jobs reuse the same fit.
 _FITTED: dict[tuple, tuple] = {}
 
 
 def _remember(spark: SparkSession, data_dir: str, what, build):
-    key = (id(spark), os.path.abspath(data_dir), what)
+    key = (id(spark), common.input_version(spark, data_dir), what)
     held = _FITTED.get(key)
     if held is None or held[0] is not spark:
         held = (spark, build())
@@ -233,6 +231,27 @@ def tune_holdout(spark: SparkSession, data_dir: str, n_trials: int = 50, paralle
     return trials
 
 
+PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
+
+
+def tune_logistic_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean five-fold AUC of the logistic regression for each penalty strength, best first.
+
+    Folds are stratified and hashed, and only training rows take part.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    train = _split(spark, data_dir).where(F.col("split") == "train")
+    inputs = plan.model_inputs(common.materialized(sampling.assign_folds(train).withColumn("split", F.lit("train"))),
+                               materialize=common.materialized, carry=["fold"])
+    model = logistic_regression(inputs.train_rows).copy().setMaxIter(50).setStandardization(True)
+    search = CrossValidator(estimator=model, estimatorParamMaps=ParamGridBuilder().addGrid(model.regParam, PENALTIES).build(),
+                            evaluator=BinaryClassificationEvaluator(), numFolds=5, foldCol="fold", parallelism=4)
+    found = search.fit(inputs.train)
+    rows = [(p, float(auc), float(sd)) for p, auc, sd in zip(PENALTIES, found.avgMetrics, found.stdMetrics)]
+    return spark.createDataFrame(rows, "penalty double, mean_auc double, std_auc double").orderBy(F.desc("mean_auc"), "penalty")
+
+
 def delay_score_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every processed row with its delay probability, written as one CSV dataset with a header."""
     from parcelscope.ml.models import positive_probability

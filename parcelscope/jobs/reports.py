@@ -72,7 +72,20 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rate_by_price_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_rate_by_price_decile(common.master(spark, data_dir))
+    return reports.late_rate_by_decile(common.master(spark, data_dir), "price", "price")
+
+
+def late_rate_by_freight_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_rate_by_decile(common.master(spark, data_dir), "freight_value", "freight")
+
+
+def carrier_handoff_delay_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.carrier_handoff_delay_by_seller(common.master(spark, data_dir))
+
+
+def master_join_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and products that make the master lose or repeat item rows, with the rows each costs or adds."""
+    return reports.master_join_exceptions(common.raw(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -178,6 +191,24 @@ LATE_RATE_BY_PRICE_DECILE_SQL = (
     "FROM d GROUP BY price_decile")
 
 
+LATE_RATE_BY_FREIGHT_DECILE_SQL = (LATE_RATE_BY_PRICE_DECILE_SQL.replace("price_decile", "freight_decile").replace("SELECT price, is_late", "SELECT freight_value AS price, is_late")
+                                   .replace("AND price IS NOT NULL", "AND freight_value IS NOT NULL").replace("min_price", "min_freight").replace("max_price", "max_freight"))
+
+CARRIER_HANDOFF_DELAY_BY_SELLER_SQL = f"""
+WITH {BASE_CTES}, h AS (
+  SELECT *, order_delivered_carrier_date > shipping_limit_date AS past,
+         floor(date_diff('microsecond', order_purchase_timestamp, order_delivered_carrier_date) / 86400e6) AS handoff_days,
+         floor(date_diff('microsecond', order_purchase_timestamp, shipping_limit_date) / 86400e6) AS limit_days,
+         floor(date_diff('microsecond', shipping_limit_date, order_delivered_carrier_date) / 86400e6) AS past_days
+  FROM master WHERE order_delivered_carrier_date IS NOT NULL)
+SELECT seller_id, count(*) AS total_orders, avg(handoff_days) AS avg_handoff_days, avg(limit_days) AS avg_limit_days,
+       avg(past_days) AS avg_days_past_limit, count(*) FILTER (WHERE past) AS late_handoffs,
+       count(*) FILTER (WHERE past) / count(*) AS late_handoff_rate,
+       count(*) FILTER (WHERE past AND is_late = 1) AS late_after_late_handoff,
+       count(*) FILTER (WHERE NOT past AND is_late = 1) AS late_after_punctual_handoff
+FROM h GROUP BY seller_id"""
+
+
 def exploration_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every late-rate report of the exploration over one consolidated base, in long form:
     (report, group_value, total_orders, late_rate). The base is checkpointed once and

@@ -85,4 +85,4 @@ def truncated_svd(df: DataFrame, col: str, k: int = 50, out: str = "components")
     v = F.col(col)
     ok = v.isNotNull() & (F.size(v) == length) & F.forall(
         v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return df.withColumn(out, F.when(ok, projection(v, basis)))
+    return df.withColumn(out, projection(F.when(ok, v), basis))

@@ -7,23 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.operators.quantiles import grouped_exact_percentiles
+
 
 def exact_quantile(col: Column | str, q: float) -> Column:
     """Exact, linearly interpolated quantile of the non-null values (an aggregate).
 
     ``percentile`` keeps one counter per distinct value, so it is exact and
-    cheap for day counts and other discrete columns. For a continuous column
-    at very large scale use :func:`approx_quantile` instead.
+    cheap for day counts and other discrete columns. Continuous columns go
+    through :mod:`parcelscope.operators.quantiles`.
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.percentile(c, F.lit(q))
 
 
-def approx_quantile(col: Column | str, q: float, accuracy: int = 10_000) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.percentile_approx(c, F.lit(q), F.lit(accuracy))
-
-
 def cap_above(value: Column, cap: Column) -> Column:
     """``value`` lowered to ``cap`` where above it; NULL stays NULL (unlike ``least``)."""
     return F.when(value > cap, cap).otherwise(value)
@@ -36,11 +33,10 @@ def fill_null(value: Column, fill: Column) -> Column:
 
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: the exact median of its non-null, non-NaN values."""
-    aggs = [F.percentile(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")), F.lit(0.5)).alias(c)
-            for c in columns]
-    wide = df.agg(*aggs)
-    stacked = ", ".join(f"'{c}', `{c}`" for c in columns)
-    return wide.selectExpr(f"stack({len(columns)}, {stacked}) as (feature, median)")
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
+    medians = grouped_exact_percentiles(df.select(F.inline(values)), ["feature"], "value", [0.5])
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    return names.join(medians, "feature", "left").select("feature", F.col("q0").alias("median"))
 
 
 def apply_medians(df: DataFrame, medians: DataFrame) -> DataFrame:

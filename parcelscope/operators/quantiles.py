@@ -20,11 +20,16 @@ from pyspark.sql import functions as F
 
 from parcelscope.session import ensure_checkpoint_dir
 
-RANGES = 64
+VALUES_PER_RANGE = 100_000
+
+
+def value_ranges(counts: DataFrame, per_range: int = VALUES_PER_RANGE) -> int:
+    """Ranges to cut a table of distinct values into, in proportion to its rows."""
+    return max(2, -(-counts.count() // per_range))
 
 
 def grouped_exact_percentiles(df: DataFrame, group: Sequence[str], col: str, probs: Sequence[float],
-                              ranges: int = RANGES, prefix: str = "q") -> DataFrame:
+                              ranges: int | None = None, prefix: str = "q") -> DataFrame:
     """One row per group with ``<prefix>0 .. <prefix>{k-1}``: exact quantiles of its non-null, non-NaN values.
 
     Position (n - 1) * p is interpolated between its neighbouring order
@@ -37,8 +42,9 @@ def grouped_exact_percentiles(df: DataFrame, group: Sequence[str], col: str, pro
     # The counts feed five steps; checkpointing them runs the input plan once.
     ensure_checkpoint_dir(df.sparkSession)
     counts = counts.checkpoint(eager=True)
+    ranges = ranges or value_ranges(counts)
     cuts = counts.groupBy(*group).agg(
-        F.percentile_approx("__x", F.array(*[F.lit(i / ranges) for i in range(1, ranges)]), F.lit(10_000)).alias("__cuts"),
+        F.percentile_approx("__x", F.array(*[F.lit(i / ranges) for i in range(1, ranges)]), F.lit(max(10_000, 20 * ranges))).alias("__cuts"),
         F.sum("__c").alias("__n"))
     # One row per group: bounded by the number of groups.
     ranged = (counts.join(F.broadcast(cuts), on=group, how="inner") if group else counts.crossJoin(F.broadcast(cuts)))
@@ -69,45 +75,9 @@ def grouped_exact_percentiles(df: DataFrame, group: Sequence[str], col: str, pro
             .select(*group, *[F.col(str(i)).alias(f"{prefix}{i}") for i in range(len(probs))]))
 
 
-def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], ranges: int = RANGES,
+def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], ranges: int | None = None,
                       prefix: str = "q") -> DataFrame:
     """One row with the exact quantiles of a column (NULL values when it has none)."""
     got = grouped_exact_percentiles(df, [], col, probs, ranges, prefix)
     one = df.sparkSession.range(1).select(F.lit(1).alias("__one"))
     return one.join(got.withColumn("__one", F.lit(1)), on="__one", how="left").drop("__one")
-
-
-SMALL_INPUT_ROWS = 2_000_000
-
-
-def exact_percentiles_auto(df: DataFrame, col: str, probs: Sequence[float], prefix: str = "q",
-                           small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
-    """Exact quantiles choosing the cheaper method for the input size.
-
-    Up to ``small_rows`` rows the single-buffer ``percentile`` aggregate is
-    bounded (at most that many distinct values) and needs one pass; above it
-    the distributed selection is used. Counting is one pass over ``df``,
-    which callers pass already materialised.
-    """
-    if df.count() <= small_rows:
-        x = F.col(col).cast("double")
-        clean = F.when(~F.isnan(x), x)
-        return df.agg(*[F.percentile(clean, F.lit(float(p))).alias(f"{prefix}{i}") for i, p in enumerate(probs)])
-    return exact_percentiles(df, col, probs, prefix=prefix)
-
-
-def grouped_percentiles_auto(df: DataFrame, group: Sequence[str], col: str, probs: Sequence[float],
-                             prefix: str = "q", small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
-    """Grouped exact quantiles, choosing the cheaper method for the input size.
-
-    Up to ``small_rows`` input rows a per-group ``percentile`` buffer is
-    bounded by that many values and needs one pass; above it the
-    distributed selection is used.
-    """
-    if df.count() <= small_rows:
-        x = F.col(col).cast("double")
-        clean = F.when(~F.isnan(x), x)
-        return (df.groupBy(*group)
-                .agg(*[F.percentile(clean, F.lit(float(p))).alias(f"{prefix}{i}") for i, p in enumerate(probs)])
-                .where(F.col(f"{prefix}0").isNotNull()))
-    return grouped_exact_percentiles(df, group, col, probs, prefix=prefix)

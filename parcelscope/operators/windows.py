@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelscope.session import stored
+
 
 def prior_mean(df: DataFrame, key: str, value: str, time_col: str, tie_cols: Sequence[str],
                out: str, bucket: str = "hour") -> DataFrame:
@@ -98,10 +100,12 @@ def copy_index(df: DataFrame, keys: Sequence[str], index: str = "__copy", copies
     rows are numbered within (key, input partition). A key with a third of
     all rows is therefore numbered by as many tasks as there are input
     partitions. Which copy gets which number is arbitrary; equal rows make
-    that immaterial.
+    that immaterial. Partition numbers are stored with the rows before they are
+    used twice, since Spark may cut the same input into other partitions the
+    second time it is planned.
     """
     keys = list(dict.fromkeys(keys))
-    tagged = df.withColumn("__pid", F.spark_partition_id())
+    tagged = stored(df.withColumn("__pid", F.spark_partition_id()), "numbered")
     per = tagged.groupBy(*keys, "__pid").agg(F.count(F.lit(1)).alias("__mp"))
     before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per.select(*[F.col(k).alias(f"__o_{k}") for k in keys], F.col("__pid").alias("__o_pid"),

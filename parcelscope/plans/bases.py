@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.timeparts import is_weekend, weekday_monday0, whole_days
 from parcelscope.operators.cleaning import cap_above, exact_quantile
-from parcelscope.operators.quantiles import exact_percentiles_auto
+from parcelscope.operators.quantiles import exact_percentiles
 from parcelscope.operators.windows import prior_mean
 
 CONSOLIDATED_COLUMNS = [
@@ -97,10 +97,9 @@ def build_processed_base(consolidated: DataFrame,
     if materialize is not None:
         featured = materialize(featured)
     # Dispatch windows are whole days (few distinct values), so ``percentile``
-    # is cheap; km/day is continuous, so its median switches to the
-    # distributed selection when the input is large.
+    # is cheap; km/day is continuous and needs the distributed selection.
     stats = featured.agg(exact_quantile("seller_dispatch_window", DISPATCH_CAP_QUANTILE).alias("__dispatch_cap")) \
-        .crossJoin(exact_percentiles_auto(featured, "km_per_estimated_day", [0.5], prefix="__km_median"))
+        .crossJoin(exact_percentiles(featured, "km_per_estimated_day", [0.5], prefix="__km_median"))
     stats = stats.withColumnRenamed("__km_median0", "__km_median")
     cleaned = (featured.crossJoin(F.broadcast(stats))
                .withColumns({

@@ -57,26 +57,11 @@ def model_inputs(split: DataFrame, numeric: list[str] | None = None, weight_sche
     keep = KEYS + [LABEL, "weight"] + list(carry or [])
     train = spec.assemble(with_weights(train_rows, weights, weight_scheme), keep).withColumn("label", label)
     test = spec.assemble(split.where(F.col("split") == "test"), KEYS + [LABEL]).withColumn("label", label)
-    train = train.coalesce(training_partitions(split))
     if materialize:
         train, test = materialize(train), materialize(test)
     return ModelInputs(rows=split, spec=spec, weights=weights, train=train, test=test)
 
 
-ROWS_PER_TRAINING_PARTITION = 500_000
-
-
-def training_partitions(df: DataFrame) -> int:
-    """Partitions for iterative fits: about half a million rows each, at most the cluster's parallelism.
-
-    Every boosting round touches every partition, so tiny partitions only
-    add scheduling overhead.
-    """
-    rows = df.count()
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(parallelism, -(-rows // ROWS_PER_TRAINING_PARTITION)))
-
-
 def scored(model: Model, rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Keys, label, probability of late delivery and the thresholded prediction."""
     out = positive_probability(model.transform(rows), "probability_late")

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.buckets import bucketize
 from parcelscope.functions.timeparts import whole_days, year_month
-from parcelscope.operators.quantiles import exact_percentiles_auto
+from parcelscope.operators.quantiles import exact_percentiles
 from parcelscope.operators.rates import bucket_rates, rate_by, ranked_top, rate_columns
+from parcelscope.plans.master import PRODUCT_COLUMNS
+from parcelscope.sources.readers import RawTables
 
 INF = math.inf
 
@@ -142,17 +144,51 @@ def seller_scorecard(processed: DataFrame) -> DataFrame:
         .orderBy("seller_id"))
 
 
-def late_rate_by_price_decile(master: DataFrame) -> DataFrame:
-    """Rates per item-price decile of labelled rows; edges are exact interpolated quantiles."""
-    rows = master.where(F.col("is_late").isNotNull() & F.col("price").isNotNull())
-    # Prices are continuous: above a bounded size the exact quantiles come from the distributed selection.
-    edges = exact_percentiles_auto(rows, "price", [q / 10 for q in range(1, 10)], prefix="__q").crossJoin(
-        rows.agg(F.max("price").alias("__max")))
-    edge_list = F.array(*[F.col(f"__q{i}") for i in range(9)], F.col("__max"))
-    # The smallest d with price <= q_d: count the edges strictly below the price.
-    decile = (F.size(F.filter(edge_list, lambda e: e < F.col("price"))) + 1).alias("price_decile")
-    return (rows.crossJoin(F.broadcast(edges)).select(decile.cast("int"), "price", "is_late")
-            .groupBy("price_decile").agg(
-                F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-                *rate_columns())
-            .orderBy("price_decile"))
+def late_rate_by_decile(master: DataFrame, value: str, name: str) -> DataFrame:
+    """Rates per decile of ``value`` (columns ``<name>_decile, min_<name>, max_<name>``) over labelled rows.
+
+    Edges are exact interpolated quantiles; the smallest decile whose upper edge reaches the value counts.
+    """
+    rows = master.where(F.col("is_late").isNotNull() & F.col(value).isNotNull()).select(F.col(value).alias("value"), "is_late")
+    edges = exact_percentiles(rows, "value", [q / 10 for q in range(1, 10)], prefix="__q")
+    edge_list = F.array(*[F.col(f"__q{i}") for i in range(9)])
+    decile = (F.size(F.filter(edge_list, lambda e: e < F.col("value"))) + 1).cast("int").alias(f"{name}_decile")
+    return (rows.crossJoin(F.broadcast(edges)).select(decile, "value", "is_late")
+            .groupBy(f"{name}_decile").agg(F.min("value").alias(f"min_{name}"), F.max("value").alias(f"max_{name}"), *rate_columns())
+            .orderBy(f"{name}_decile"))
+
+
+def carrier_handoff_delay_by_seller(master: DataFrame) -> DataFrame:
+    """Days from purchase to carrier hand-off against the shipping limit, and whose delay late orders are."""
+    purchase, limit, handoff = "order_purchase_timestamp", "shipping_limit_date", "order_delivered_carrier_date"
+    rows = master.where(F.col(handoff).isNotNull())
+    past, late = F.coalesce(F.col(handoff) > F.col(limit), F.lit(False)), F.col("is_late") == 1
+    return (rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.avg(whole_days(purchase, handoff)).alias("avg_handoff_days"),
+        F.avg(whole_days(purchase, limit)).alias("avg_limit_days"), F.avg(whole_days(limit, handoff)).alias("avg_days_past_limit"),
+        F.count_if(past).alias("late_handoffs"), (F.count_if(past) / F.count(F.lit(1))).alias("late_handoff_rate"),
+        F.count_if(past & late).alias("late_after_late_handoff"), F.count_if(~past & late).alias("late_after_punctual_handoff"))
+        .orderBy("seller_id"))
+
+
+def master_join_exceptions(raw: RawTables) -> DataFrame:
+    """One row per reason and id: item rows the master gains (or loses, negative) because of it."""
+    per_order = raw.items.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    orders = raw.orders.select("order_id", "customer_id")
+    buyers = raw.customers.select("customer_id")
+
+    def because(reason: str, rows: DataFrame, key: str, effect: Column) -> DataFrame:
+        return rows.select(F.lit(reason).alias("reason"), F.col(key).alias("id"), effect.cast("bigint").alias("row_effect"))
+
+    no_order = per_order.join(orders, "order_id", "left_anti")
+    no_buyer = orders.join(buyers, "customer_id", "left_anti").join(per_order, "order_id", "left")
+    no_items = orders.join(per_order, "order_id", "left_anti")
+    versions = (raw.products.select(*PRODUCT_COLUMNS).distinct().groupBy("product_id")
+                .agg(F.count(F.lit(1)).alias("v")).where("v > 1"))
+    joined = (raw.items.select("order_id", "product_id").join(orders, "order_id").join(buyers, "customer_id")
+              .groupBy("product_id").agg(F.count(F.lit(1)).alias("n")))
+    return (because("item_without_order", no_order, "order_id", -F.col("n"))
+            .unionByName(because("order_without_buyer", no_buyer, "order_id", -F.coalesce("n", F.lit(0))))
+            .unionByName(because("order_without_items", no_items, "order_id", F.lit(0)))
+            .unionByName(because("conflicting_product", versions.join(joined, "product_id", "left"), "product_id",
+                                 (F.col("v") - 1) * F.coalesce("n", F.lit(0)))))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zoneless timestamps are compared in UTC, AQE
 # re-plans joins and coalesces shuffle partitions from runtime statistics, and
@@ -66,3 +66,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's output."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    For tables that several passes read: every pass scans stored rows
+    instead of re-running the joins, and a lost executor's work is read again
+    from the stored files. Readers still take only the columns they need.
+    """
+    path = scratch_path(df.sparkSession, f"stored-{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

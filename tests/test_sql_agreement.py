@@ -37,6 +37,8 @@ CASES = {
     "lane_late_rate": (reports.lane_late_rate, reports.LANE_LATE_RATE_SQL),
     "promise_gap_by_state": (reports.promise_gap_by_state, reports.PROMISE_GAP_BY_STATE_SQL),
     "seller_scorecard": (reports.seller_scorecard, reports.SELLER_SCORECARD_SQL),
+    "late_rate_by_freight_decile": (reports.late_rate_by_freight_decile, reports.LATE_RATE_BY_FREIGHT_DECILE_SQL),
+    "carrier_handoff_delay_by_seller": (reports.carrier_handoff_delay_by_seller, reports.CARRIER_HANDOFF_DELAY_BY_SELLER_SQL),
     "late_rate_by_price_decile": (reports.late_rate_by_price_decile, reports.LATE_RATE_BY_PRICE_DECILE_SQL),
     "seller_history_before_purchase": (reports.seller_history_before_purchase,
                                        reports.SELLER_HISTORY_BEFORE_PURCHASE_SQL),
