@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from parcelscope.llm.common import slices
+
 LEAKS_TYPE = "array<struct<item_id:bigint,edits:int>>"
 
 
@@ -131,7 +133,7 @@ def _mark_block(rows: DataFrame, items: list[Item], text_at: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = build_automaton(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             texts, before = batch.column(text_at), batch.column(batch.num_columns - 1).to_pylist()
             found = [old + (leaks_in(t.as_py(), automaton) if shared.value else []) for t, old in zip(texts, before)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, leak)], batch.schema.names)

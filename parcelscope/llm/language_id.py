@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from parcelscope.llm.common import unit_hash
+from parcelscope.llm.common import slices, unit_hash
 
 UNKNOWN = "und"
 BUCKET_BITS = 16
@@ -85,7 +85,7 @@ def _count(languages: list[str]):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), buckets), np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             texts, langs = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for i, language in enumerate(languages):
                 own = [t for t, x in zip(texts, langs) if x == language]
@@ -167,7 +167,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             names, scores = score_texts(batch.column(0).to_pylist(), shared.value)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              [*batch.schema.names[1:], "__lang", "__score"])

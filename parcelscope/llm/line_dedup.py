@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.llm.common import stored
+from parcelscope.llm.common import slices, stored
 from parcelscope.llm.shingles import mix
 
 BROADCAST_IDS = 1_000_000
@@ -56,7 +56,7 @@ def deletion_variants(line: str) -> np.ndarray:
 
 def _lines(min_chars: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out: list[list] = [[], [], [], []]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for number, line in enumerate((text or "").split("\n")):

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.llm.common import stored
+from parcelscope.llm.common import slices, stored
 from parcelscope.llm.components import components
 from parcelscope.llm.shingles import mix, shingle_sets
 
@@ -98,10 +98,10 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: set size and a 128-bit fingerprint; per batch also the shingles common in it."""
+    """Per text: set size and a 128-bit fingerprint; per slice also the shingles common in it."""
     names = ["doc_id", "n_shingles", "f1", "f2", "common"]
     common_type = pa.list_(pa.struct([("shingle", pa.int64()), ("docs", pa.int64())]))
-    for batch in batches:
+    for batch in slices(batches, 2500):
         sets = list(shingle_sets(batch.column(1)))
         f1 = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
         f2 = np.array([mix(s ^ _A).sum(dtype=np.uint64) for s in sets], np.uint64)
@@ -119,7 +119,7 @@ def _post(shared, boundary: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, docs = shared.value
         seen: set[bytes] = set()
-        for batch in batches:
+        for batch in slices(batches, 2500):
             keys, ids = [], []
             for doc_id, elements in zip(batch.column(0).to_numpy(zero_copy_only=False), shingle_sets(batch.column(1))):
                 mark = mix(elements).sum(dtype=np.uint64).tobytes() + len(elements).to_bytes(4)
@@ -127,7 +127,7 @@ def _post(shared, boundary: int):
                     seen.add(mark)
                     keys.append(set_keys(elements, boundary, common, docs))
                     ids.append(np.full(len(keys[-1]), doc_id, np.int64))
-                if sum(map(len, keys[-1:])) and len(keys) >= 500:
+                if len(keys) >= 500:
                     yield pa.RecordBatch.from_arrays([_signed(np.concatenate(keys)), pa.array(np.concatenate(ids))], ["key", "doc_id"])
                     keys, ids = [], []
             if keys:
@@ -170,7 +170,7 @@ def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, 500):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())], ["doc_id", "elements"])
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from parcelscope.llm.common import slices
+
 # First names by gender and script; a surrogate is drawn from the same list.
 FIRST_NAMES = {
     ("female", "latin"): ["anna", "carmen", "charlotte", "claire", "elena", "emma", "hannah", "ingrid", "julia", "laura", "lucia", "maria", "marie", "sarah", "sofia", "susan"],
@@ -137,7 +139,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rows = docs.select(*[F.col(c).alias(f"__{i}") for i, c in enumerate(docs.columns)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             done = [(None, []) if t is None else replace(t, secret) for t in batch.column(at).to_pylist()]
             columns = [*batch.columns, pa.array([len(f) for _, f in done], pa.int32())]
             columns[at] = pa.array([t for t, _ in done], pa.string())
@@ -153,7 +155,7 @@ def replacements(docs: DataFrame, key: str) -> DataFrame:
     names = ["kind", "value", "surrogate"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [f for t in batch.column(0).to_pylist() if t for f in replace(t, secret)[1]]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in range(3)], names)
 
