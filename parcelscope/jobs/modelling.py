@@ -271,17 +271,22 @@ ROUND1_NUMERIC = ["product_weight_g", "product_volume_cm3", "seller_customer_dis
                   "is_heavy_product", "is_bulky_product", "estimated_delivery_dow"]
 
 
+def round1_features(split: DataFrame, folds: int = 5) -> DataFrame:
+    """Ordinal codes and target encodings of split rows, learned from the training rows alone."""
+    train = F.col("split") == "train"
+    coded = encoding.apply_ordinal(split, encoding.fit_ordinal(split.where(train), plan.ROUND1_ORDINAL), plan.ROUND1_ORDINAL, suffix="_code")
+    known = sampling.hashed_folds(coded, folds, out="__fold").withColumns({
+        "__fold": F.when(train, F.col("__fold")).otherwise(F.lit(folds)), "__known": F.when(train, F.col(LABEL))})
+    return encoding.kfold_target_encode(known, plan.ROUND1_TARGET_ENCODED, label="__known", fold_col="__fold").drop("__fold", "__known", "fold")
+
+
 def round1_delay_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round one on the consolidated base: ordinal codes and out-of-fold target encodings,
-    a hashed split, then a stratified dummy and class-weighted boosted trees with and without
+    """Round one on the consolidated base: a hashed split, ordinal codes and target
+    encodings learned from its training rows, then a stratified dummy and class-weighted boosted trees with and without
     the review score. Returns one metrics row per run."""
-    base = common.consolidated(spark, data_dir)
-    codes = encoding.fit_ordinal(base, plan.ROUND1_ORDINAL)
-    coded = encoding.apply_ordinal(base, codes, plan.ROUND1_ORDINAL, suffix="_code")
-    encoded = encoding.kfold_target_encode(coded, plan.ROUND1_TARGET_ENCODED)
+    split = common.materialized(round1_features(plan.split_rows(common.consolidated(spark, data_dir))))
     numeric = (ROUND1_NUMERIC + [f"{c}_code" for c in plan.ROUND1_ORDINAL]
                + [f"{c}_te" for c in plan.ROUND1_TARGET_ENCODED])
-    split = common.materialized(plan.split_rows(encoded))
     runs = {}
     for name, cols in (("boosted_trees", numeric), ("boosted_trees_without_review_score",
                                                      [c for c in numeric if c != "review_score"])):

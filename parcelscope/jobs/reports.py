@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from parcelscope.jobs import common
 from parcelscope.jobs.bases import BASE_CTES, days_sql
-from parcelscope.plans import reports
+from parcelscope.plans import profiles, reports
 
 
 def late_rate_by_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,13 +212,17 @@ FROM h GROUP BY seller_id"""
 
 
 def exploration_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every late-rate report of the exploration over one consolidated base, in long form:
-    (report, group_value, total_orders, late_rate). The base is checkpointed once and
-    each report is one aggregation over it."""
-    from pyspark.sql import functions as F
+    """The exploration of the consolidated base in one table: ``report, item, measure, value``.
+
+    Profiles, null counts and distributions of the columns, then every
+    late-rate report. The base is stored once; each part is an aggregation over it."""
     base = common.materialized(common.consolidated(spark, data_dir))
     translation = common.table(spark, data_dir, "category_translation")
     parts = {
+        "describe": (profiles.column_describe(base), ["column_name"]),
+        "nulls": (profiles.null_profile(base), ["column_name"]),
+        "distance_histogram": (profiles.distance_histogram(base), ["bin"]),
+        "box_stats": (profiles.box_stats_by_label(base), ["feature", "is_late"]),
         "customer_state": (reports.late_rate_by_customer_state(base), ["customer_state"]),
         "seller_state": (reports.late_rate_by_seller_state(base), ["seller_geo_state"]),
         "category": (reports.late_rate_by_category(base), ["product_category_name"]),
@@ -232,9 +238,10 @@ def exploration_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     out = None
     for name, (df, keys) in parts.items():
-        group = F.concat_ws(" / ", *[F.col(k).cast("string") for k in keys])
-        part = df.select(F.lit(name).alias("report"), group.alias("group_value"),
-                         F.col("total_orders").cast("bigint"), F.col("late_rate"))
+        item = F.concat_ws(" / ", *[F.col(k).cast("string") for k in keys])
+        numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in keys]
+        measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers])
+        part = df.select(F.lit(name).alias("report"), item.alias("item"), F.inline(measures))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -246,7 +253,6 @@ def seller_history_before_purchase(spark: SparkSession, data_dir: str) -> DataFr
     The processed base's seller history counts every earlier purchase, including
     orders not yet delivered at purchase time; this variant only uses outcomes
     that were known when the order was placed."""
-    from pyspark.sql import functions as F
     from parcelscope.operators.windows import prior_event_mean
     processed = common.processed(spark, data_dir)
     events = processed.select("seller_id", "order_delivered_customer_date", "is_late")

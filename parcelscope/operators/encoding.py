@@ -88,7 +88,9 @@ def kfold_target_encode(df: DataFrame, columns: Sequence[str], label: str = "is_
     same non-null value; with no such row, or a NULL value, the global mean.
     Sums and counts are aggregated per (value, fold), a table bounded by the
     vocabulary, and joined back, so no group of rows is ever collected.
-    ``fold_col`` supplies precomputed folds instead of the hashed ones.
+    ``fold_col`` supplies precomputed folds instead of the hashed ones. Rows
+    without a label teach nothing: test rows given a fold of their own and a
+    NULL label are encoded from all training rows.
     """
     if fold_col:
         rows = df.withColumn("fold", F.col(fold_col).cast("int"))
@@ -99,7 +101,7 @@ def kfold_target_encode(df: DataFrame, columns: Sequence[str], label: str = "is_
     out = rows.crossJoin(F.broadcast(glob))
     for c in columns:
         per_fold = rows.where(F.col(c).isNotNull()).groupBy(c, "fold").agg(
-            F.sum(y).alias("__fold_sum"), F.count(y).alias("__fold_n"))
+            F.coalesce(F.sum(y), F.lit(0.0)).alias("__fold_sum"), F.count(y).alias("__fold_n"))
         total = per_fold.groupBy(c).agg(F.sum("__fold_sum").alias("__all_sum"), F.sum("__fold_n").alias("__all_n"))
         oof = per_fold.join(total, on=c).select(
             F.col(c), F.col("fold"),
