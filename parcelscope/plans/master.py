@@ -3,13 +3,11 @@
 Join plan. The order-level attachments (buyer, latest review, main payment)
 are joined while the table is still at order grain, so the item table is
 shuffled once, on ``order_id``. A hot order is split by adaptive skew-join
-handling. Seller and product attributes come from de-duplicated dimension
-rows; adaptive execution broadcasts them when their runtime size is below
-the broadcast threshold and falls back to a shuffled join otherwise. Zip
-centroids are broadcast explicitly: there is one row per five-digit zip
-prefix, so the table never exceeds 100,000 rows whatever the data volume.
-Distance is computed per row with native expressions, which is cheaper
-than shuffling item rows to de-duplicate zip pairs.
+handling. Seller and product attributes and zip centroids come from
+de-duplicated dimension rows; adaptive execution broadcasts them when their
+runtime size is below the broadcast threshold and falls back to a shuffled
+join otherwise. Distance is computed per row, in Arrow batches, which is
+cheaper than shuffling item rows to de-duplicate zip pairs.
 """
 
 from __future__ import annotations
@@ -65,14 +63,14 @@ def product_volume(length: Column, height: Column, width: Column) -> Column:
 
 
 def geo_lookup(centroids: DataFrame, role: str) -> DataFrame:
-    """Zip centroids renamed for one role (``seller`` or ``customer``), ready to broadcast."""
-    return F.broadcast(centroids.select(
+    """Zip centroids renamed for one role (``seller`` or ``customer``)."""
+    return centroids.select(
         F.col("geolocation_zip_code_prefix").alias(f"{role}_zip_code_prefix"),
         F.col("geolocation_lat").alias(f"{role}_geo_lat"),
         F.col("geolocation_lng").alias(f"{role}_geo_lng"),
         F.col("geolocation_city").alias(f"{role}_geo_city"),
         F.col("geolocation_state").alias(f"{role}_geo_state"),
-    ))
+    )
 
 
 @dataclass(frozen=True)
