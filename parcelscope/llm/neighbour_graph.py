@@ -95,11 +95,12 @@ def _first_lists(size: int, keep: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _introduce(size: int, keep: int, per_member: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Within every list of a block, each member gets its nearest other members proposed."""
+    """Within every list of a block, each member gets its nearest other members proposed, if they beat its own list."""
     def run(lists: pa.Table, named: pa.Table) -> pa.Table:
         if not lists.num_rows or not named.num_rows:
             return _NEAR.empty_table()
         ids, vectors = named["id"].to_numpy(), _matrix(named["vector"], size)
+        worst = named["worst"].to_numpy()
         order = np.argsort(ids)
         members, offsets = _lists(lists["members"])
         place = order[np.searchsorted(ids, members, sorter=order)]
@@ -116,7 +117,10 @@ def _introduce(size: int, keep: int, per_member: int) -> Callable[[pa.Table, pa.
             owners.append(np.repeat(own, k))
             others.append(own[top].ravel())
             scores.append(np.take_along_axis(s, top, 1).ravel())
-        return _near_table(0, ids[np.concatenate(owners)], ids[np.concatenate(others)], np.concatenate(scores), keep)
+        owners, others, scores = np.concatenate(owners), np.concatenate(others), np.concatenate(scores)
+        # What is no nearer than the last of a full list would be dropped when lists are merged.
+        better = scores > worst[owners]
+        return _near_table(0, ids[owners[better]], ids[others[better]], scores[better], keep)
     return run
 
 
@@ -143,7 +147,7 @@ def _with_listing(near: DataFrame, listed_by: int) -> DataFrame:
 
 
 def build_graph(vectors: DataFrame, size: int, count: int, neighbours: int = 24, listed_by: int = 16, rounds: int = 5,
-                block_size: int = 4096) -> DataFrame:
+                block_size: int = 8192) -> DataFrame:
     """``id`` and ``members`` (ids of near vectors) for every row of ``vectors`` (``id``, ``vector`` of floats)."""
     blocks = -(-count // block_size)
     # Two ways of cutting the vectors into blocks, so that lists lead out of every block.
@@ -156,7 +160,8 @@ def build_graph(vectors: DataFrame, size: int, count: int, neighbours: int = 24,
     for _ in range(rounds if blocks > 1 else 0):
         lists = stored(_with_listing(near, listed_by).withColumn("block", _block(F.col("id"), blocks)), "graph-lists")
         named = lists.select(F.col("block").alias("at"), F.explode("members").alias("named")).distinct()
-        brought = named.join(vectors, F.col("named") == F.col("id")).select("at", "id", "vector")
+        last = near.select(F.col("id").alias("near_id"), F.when(F.size("ids") >= neighbours, F.element_at("scores", -1)).otherwise(F.lit(float("-inf"))).cast("float").alias("worst"))
+        brought = named.join(vectors.join(last, F.col("id") == F.col("near_id")), F.col("named") == F.col("id")).select("at", "id", "vector", "worst")
         met = (lists.select("block", "members").groupBy("block").cogroup(brought.groupBy("at"))
                .applyInArrow(_introduce(size, neighbours, 8), NEAR).withColumn("block", _block(F.col("id"), blocks)))
         near = stored(met.unionByName(near).groupBy("block").applyInArrow(_merge(neighbours), NEAR), "graph")
