@@ -8,11 +8,15 @@ variants finds all such pairs; the edit distance of each is then checked.
 A line of n characters has n variants, so only lines that can have a partner
 emit them: one edit leaves the first or the second half of a line as it was,
 and lines whose halves occur nowhere else are out at once.
+
+Short lines are only compared as a whole: many of them are one edit apart by
+chance.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,6 +28,8 @@ from parcelscope.llm.common import slices, stored
 from parcelscope.llm.shingles import mix
 
 BROADCAST_IDS = 1_000_000
+# Any character but control characters and white space; Python and Java read the pattern alike.
+VISIBLE = r"[^\x00-\x20\x7F-\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 
@@ -60,8 +66,8 @@ def _lines(min_chars: int):
             out: list[list] = [[], [], [], []]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for number, line in enumerate((text or "").split("\n")):
-                    if len(line) >= min_chars:
-                        for column, value in zip(out, (_hash(line), doc_id, number, half_keys(line))):
+                    if len(line) >= min_chars or re.search(VISIBLE, line):
+                        for column, value in zip(out, (_hash(line), doc_id, number, half_keys(line) if len(line) >= min_chars else None)):
                             column.append(value)
                 if len(out[0]) > 20_000:
                     yield _batch(out)
@@ -83,10 +89,10 @@ def _variants(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def kept_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
-    """``doc_id`` and ``kept``: numbers (from 0) of the lines of at least ``min_chars`` characters that stay.
+    """``doc_id`` and ``kept``: numbers (from 0) of the lines that stay, without blank ones under ``min_chars`` characters.
 
-    The earliest of all equal lines stays, by document id and place, unless an
-    earlier line is one edit away.
+    The earliest of all equal lines stays, by document id and place, unless it
+    has at least ``min_chars`` characters and an earlier such line is one edit away.
     """
     found = stored(docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
                    .mapInArrow(_lines(min_chars), "line bigint, doc_id bigint, number int, halves array<bigint>")
@@ -123,14 +129,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``__removed``, how many.
 
     Needs ``doc_id`` (unique) and ``text``; other columns pass through.
-    Lines shorter than ``min_chars`` stay as they are, since ordinary text
-    repeats them. Null texts stay null and empty ones empty; a document whose
+    Lines shorter than ``min_chars`` go if an equal line came before, longer
+    ones also if it was one edit away. Short blank lines stay, since they
+    separate paragraphs. Null texts stay null and empty ones empty; a document whose
     lines are all repeated keeps an empty text. Documents without an id are unchanged.
     """
     kept = kept_lines(docs, min_chars).select(F.col("doc_id").alias("__id"), F.col("kept").alias("__kept"))
     lines = F.split("text", "\n", -1)
     rows = docs.join(kept, F.col("doc_id") == F.col("__id"), "left").withColumn("__kept", F.coalesce("__kept", F.array().cast("array<int>")))
     # Lines with their numbers: a map from number to place in `kept` would cost more than a lookup in a short array.
-    stays = F.filter(lines, lambda line, i: (F.length(line) < min_chars) | F.col("doc_id").isNull() | F.array_contains("__kept", i))
+    stays = F.filter(lines, lambda line, i: ((F.length(line) < min_chars) & ~line.rlike(VISIBLE)) | F.col("doc_id").isNull() | F.array_contains("__kept", i))
     return (rows.withColumn("__stays", stays).withColumn("__removed", F.coalesce(F.size(lines) - F.size("__stays"), F.lit(0)))
             .withColumn("text", F.when(F.col("text").isNotNull(), F.array_join("__stays", "\n"))).drop("__id", "__kept", "__stays"))

@@ -152,10 +152,10 @@ def kept_by_scan(texts, min_chars):
     for text in texts:
         keep = []
         for line in (text or "").split("\n"):
-            if len(line) < min_chars or not any(near(line, s) for s in seen):
+            short = len(line) < min_chars
+            if short and not line.strip() or not (line in seen if short else any(near(line, s) for s in seen if len(s) >= min_chars)):
                 keep.append(line)
-            if len(line) >= min_chars:
-                seen.append(line)
+            seen.append(line)
         out.append(None if text is None else "\n".join(keep))
     return out
 
@@ -166,13 +166,19 @@ def test_repeated_lines_match_a_scan(spark, documents):
     def edit(line):
         i = rng.randrange(len(line))
         return rng.choice([line, line[:i] + line[i + 1:], line[:i] + "z" + line[i:], line[:i] + "z" + line[i + 1:]])
-    texts = [None, "", "\n\n", "short\nshort", *("\n".join(edit(rng.choice(pool)) for _ in range(rng.randint(1, 6))) for _ in range(60))]
+    texts = [None, "", "\n\n", "short\nshort", " \n\u3000\n \nshore", "\u3000\nshort\nshore\n\nnew", *("\n".join(edit(rng.choice(pool)) for _ in range(rng.randint(1, 6))) for _ in range(60))]
     docs = documents(texts, kept="x", line="y")
     rows = line_dedup.drop_repeated_lines(docs, min_chars=10).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == kept_by_scan(texts, 10)
     assert rows[0]["kept"] == "x" and line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_only_if_equal(spark, documents):
+    docs = documents(["Yes.\n\nNo.", "No.\n\nYes!\nYes.", "Yes.", "\n"])
+    rows = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r["text"], r["__removed"]) for r in rows] == [("Yes.\n\nNo.", 0), ("\nYes!", 2), ("", 1), ("\n", 0)]
+
+
 def test_shards_are_even_and_keep_copies_together(spark, documents):
     rng = random.Random(8)
     texts = [sentence(rng, rng.randint(1, 60)) for _ in range(400)] + ["same text " * 5] * 60 + [None, None, "", ""]
