@@ -15,8 +15,13 @@ BROADCAST_IDS = 1_000_000
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
-    model = language_id.fit_language_model(docs)
+    """Drop documents without a recognisable language: null texts and texts without letters.
+
+    A corpus without language labels teaches no language, so only the letters count.
+    """
+    model = language_id.fit_language_model(docs.where(F.col("lang") != language_id.UNKNOWN))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.predict_language(docs, model, lang_name="__found", score_name="__found_score")
     return found.where(F.col("__found") != language_id.UNKNOWN).select(*docs.columns)
 
