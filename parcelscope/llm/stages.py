@@ -27,11 +27,25 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of similar ones, and all that resemble none."""
-    groups = similar_sets.group_similar(docs)
+    """Keep the document with the smallest id of every group of similar ones, and all that resemble none.
+
+    Rows without an id, or with one that others have too, are documents of
+    their own: each is compared, and rows without an id come last.
+    """
+    columns, row = docs.columns, "doc_id"
+    if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        docs, row = _numbered(docs), "__row"
+    groups = similar_sets.group_similar(docs.select(F.col(row).alias("doc_id"), "text"))
     spare = stored(groups.where("component_id != doc_id").select(F.col("doc_id").alias("__spare")), "spare-documents")
     spare = F.broadcast(spare) if spare.count() <= BROADCAST_IDS else spare
-    return docs.join(spare, F.col("doc_id") == F.col("__spare"), "left_anti")
+    return docs.join(spare, F.col(row) == F.col("__spare"), "left_anti").select(*columns)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``__row`` that grows with ``doc_id``; stored, so that every later read sees the same numbers."""
+    # The first number only spreads rows with equal ids over the sorted partitions.
+    placed = docs.withColumn("__place", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "__place")
+    return stored(placed.drop("__place").withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
