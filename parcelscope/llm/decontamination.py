@@ -7,6 +7,9 @@ in every such stretch. One Aho-Corasick automaton finds all exact piece hits
 in a single pass over a text, and Myers' bit-parallel distance verifies the
 surroundings of each hit.
 
+Short items must occur unchanged and as whole words, since ordinary text comes
+close to them by chance.
+
 Case and runs of white space don't count as differences.
 """
 
@@ -31,6 +34,7 @@ class Item:
     item_id: int
     text: str
     budget: int
+    whole_words: bool = False  # only unchanged, and not inside longer words
 
 
 def normal_form(text: str) -> str:
@@ -80,15 +84,25 @@ def build_automaton(items: Iterable[Item]) -> ahocorasick.Automaton:
     return automaton
 
 
+def cuts_word(text: str, at: int) -> bool:
+    """Whether the characters before and at ``at`` belong to one word."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 def leaks_in(text: str | None, automaton: ahocorasick.Automaton) -> list[dict]:
     """Items that ``text`` holds within their budgets, with the least number of edits."""
     if not text:
         return []
     text = normal_form(text)
     spans: dict[Item, list[list[int]]] = {}
+    short: set[int] = set()
     for end, (length, uses) in automaton.iter(text):
         for item, offset in uses:
             start = end + 1 - length - offset
+            if item.whole_words:
+                if not cuts_word(text, start) and not cuts_word(text, end + 1):
+                    short.add(item.item_id)
+                continue
             span = [max(0, start - item.budget), start + len(item.text) + item.budget]
             own = spans.setdefault(item, [])
             # Hits come in text order, so a span can only touch the latest ones; joined spans are read once.
@@ -96,7 +110,7 @@ def leaks_in(text: str | None, automaton: ahocorasick.Automaton) -> list[dict]:
                 last = own.pop()
                 span = [min(span[0], last[0]), max(span[1], last[1])]
             own.append(span)
-    leaks = []
+    leaks = [{"item_id": i, "edits": 0} for i in short]
     for item, own in spans.items():
         edits = min(closest_stretch(item.text, text[a:b]) for a, b in own)
         if edits <= item.budget:
@@ -109,20 +123,20 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
     """``docs`` with the benchmark items each text holds: array of ``item_id, edits``, empty for clean documents.
 
     Needs ``text``; other columns pass through. ``benchmark`` has ``item_id``
-    and ``text``. An item's budget is ``error_rate`` times its length. Null
-    texts are clean; null items and items under ``min_chars`` characters,
-    which ordinary text would hit by chance, are not looked for. The
+    and ``text``. An item's budget is ``error_rate`` times its length;
+    items under ``min_chars`` characters must occur unchanged, as whole words.
+    Null texts are clean; null and blank items are not looked for. The
     benchmark is matched in blocks of ``block`` items, so what is sent to the
     executors stays bounded. Documents are not shuffled.
     """
-    usable = benchmark.where(F.length("text") >= min_chars).select(F.col("item_id").cast("bigint").alias("item_id"), "text")
+    usable = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("bigint").alias("item_id"), "text")
     blocks = -(-usable.count() // block)
     numbered = usable.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks))))
     columns = docs.columns
     out = docs.select(*[F.col(c).alias(f"__{i}") for i, c in enumerate(columns)], F.expr(f"cast(array() as {LEAKS_TYPE})").alias("__leaks"))
     for k in range(blocks):
         texts = [(r["item_id"], normal_form(r["text"])) for r in numbered.where(F.col("block") == k).collect()]
-        items = [Item(i, t, int(len(t) * error_rate)) for i, t in texts if len(t) >= min_chars]
+        items = [Item(i, t, int(len(t) * error_rate)) if len(t) >= min_chars else Item(i, t, 0, whole_words=True) for i, t in texts if t]
         out = _mark_block(out, items, columns.index("text"))
     return out.select(*[F.col(f"__{i}").alias(c) for i, c in enumerate(columns)], F.col("__leaks").alias(name))
 

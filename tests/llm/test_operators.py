@@ -96,6 +96,13 @@ def test_leaks_are_found_with_edits(spark, documents):
     assert decontamination.mark_leaks(docs.limit(0), benchmark, name="found").count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark, documents):
+    docs = documents(["Q: who  wrote\nIt? A: nobody", "who wrote it", "who wrote its end?", "xwho wrote it?", "who wrotes it?", "(Who wrote it?)", "ends with art", "party"])
+    benchmark = spark.createDataFrame([(1, "Who wrote it?"), (2, "art"), (3, " "), (4, ""), (5, None)], "item_id bigint, text string")
+    rows = decontamination.mark_leaks(docs, benchmark).orderBy("doc_id").collect()
+    assert [[(x["item_id"], x["edits"]) for x in r["leaks"]] for r in rows] == [[(1, 0)], [], [], [], [], [(1, 0)], [(2, 0)], []]
+
+
 def test_archive_round_trip(spark, tmp_path):
     big = "ü" * 700
     rows = [(i, f"http://a b.example/{i}\r\nX: 1", h) for i, h in enumerate([big, "small", "small", big, None, "", big + "x", big])] + [(50, None, "<p>")]
