@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import decontamination, language_id, line_dedup, mixing, neighbour_graph, sharding, similar_sets, surrogates, url_rules, warc
+from parcelscope.llm import decontamination, language_id, line_dedup, mixing, neighbour_graph, phrases, sharding, similar_sets, surrogates, url_rules, warc
 from parcelscope.llm.common import table
 from parcelscope.session import scratch_path
 
@@ -74,3 +74,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix weighted by source takes of every document."""
     return mixing.mixed_words(table(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the two thousand phrases of two or three words that hold together best."""
+    return phrases.mine_phrases(table(spark, data_dir, "documents")).withColumnRenamed("grp", "lang")
