@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import decontamination, language_id, line_dedup, mixing, neighbour_graph, phrases, sharding, similar_sets, surrogates, url_rules, warc
+from parcelscope.llm import decontamination, hidden_markov, language_id, line_dedup, mixing, neighbour_graph, phrases, sharding, similar_sets, surrogates, url_rules, warc
 from parcelscope.llm.common import table
 from parcelscope.session import scratch_path
 
@@ -79,3 +79,9 @@ def mix_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, the two thousand phrases of two or three words that hold together best."""
     return phrases.mine_phrases(table(spark, data_dir, "documents")).withColumnRenamed("grp", "lang")
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document's text by a hidden Markov model that never saw a held-out seventh."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return hidden_markov.score_texts(table(spark, data_dir, "documents"), held_out, keep=["doc_id"])
