@@ -3,19 +3,21 @@
 Building: every vector keeps a short list of its nearest vectors so far. A
 neighbour of a neighbour is likely a neighbour, so in each round every vector
 introduces the members of its list, and vectors that list it, to one another;
-whoever gains a nearer neighbour takes it over.
+whoever gains a nearer neighbour takes it over. Two that have met before aren't
+introduced again, so rounds get cheaper, and the last one is that in which few lists change.
 
 Searching: a query holds a pool of the nearest vectors seen and repeatedly
 follows the lists of the best ones it hasn't followed yet.
 
-Vectors are handled in hashed blocks of bounded size. A round is a Spark join
+Vectors are handled in blocks of bounded size that hold near ones together, so the
+members of a list lie in few blocks. A round is a Spark join
 that brings each block the vectors it names, once per block, and NumPy within
 the block. No task sees more than its block and the vectors that its lists name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm.common import stored
 
-NEAR = "block int, id bigint, ids array<bigint>, scores array<float>"
-_NEAR = pa.schema([("block", pa.int32()), ("id", pa.int64()), ("ids", pa.list_(pa.int64())), ("scores", pa.list_(pa.float32()))])
+NEAR = "block int, id bigint, ids array<bigint>, scores array<float>, fresh array<boolean>"
+_NEAR = pa.schema([("block", pa.int32()), ("id", pa.int64()), ("ids", pa.list_(pa.int64())), ("scores", pa.list_(pa.float32())), ("fresh", pa.list_(pa.bool_()))])
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -67,60 +69,84 @@ def best_of(owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, keep: int)
     return order, np.flatnonzero(np.append(True, o[1:] != o[:-1])) if len(o) else starts
 
 
-def _near_table(block: int, owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, keep: int) -> pa.Table:
+def _near_table(blocks: np.ndarray, owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, fresh: np.ndarray, keep: int) -> pa.Table:
     order, starts = best_of(owners, ids, scores, keep)
     offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
-    return pa.Table.from_arrays([pa.array(np.full(len(starts), block, np.int32)), pa.array(owners[order][starts]),
-                                 pa.ListArray.from_arrays(offsets, pa.array(ids[order])),
-                                 pa.ListArray.from_arrays(offsets, pa.array(scores[order].astype(np.float32)))], schema=_NEAR)
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(values[order])) for values in (ids, scores.astype(np.float32), fresh)]
+    return pa.Table.from_arrays([pa.array(blocks[order][starts].astype(np.int32)), pa.array(owners[order][starts]), *lists], schema=_NEAR)
+
+
+def _side_bits(size: int, seed: int, planes: int = 20) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds ``side``: on which side of some random planes a vector lies, one bit a plane. Near vectors share their first bits."""
+    normals = np.random.default_rng(seed).normal(size=(size, planes)).astype(np.float32)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = _matrix(pa.chunked_array([batch["vector"]]), size) @ normals > 0
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bits @ (1 << np.arange(planes)[::-1]))], names=[*batch.schema.names, "side"])
+    return run
+
+
+def cut_by_nearness(vectors: DataFrame, size: int, blocks: int, seed: int, name: str) -> DataFrame:
+    """``vectors`` stored with the column ``name``: one of ``blocks`` blocks of about equal size."""
+    kind = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
+    sides = vectors.mapInArrow(_side_bits(size, seed), f"{kind}, side bigint")
+    return stored(sides.repartitionByRange(blocks, "side", "id").withColumn(name, F.spark_partition_id()).drop("side"), "vector-blocks")
 
 
 def _first_lists(size: int, keep: int) -> Callable[[pa.Table], pa.Table]:
-    """Exact nearest neighbours within one hashed block: a random start, but a good one."""
+    """Exact nearest neighbours within one block."""
     def run(rows: pa.Table) -> pa.Table:
-        ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"], size)
+        ids, vectors, home = rows["id"].to_numpy(), _matrix(rows["vector"], size), rows["block"].to_numpy()
         k = min(keep, len(ids) - 1)
         owners, others, scores = [], [], []
         for a in range(0, len(ids) if k else 0, 1024):
             s = vectors[a:a + 1024] @ vectors.T
             s[np.arange(len(s)), np.arange(a, a + len(s))] = -np.inf
             top = np.argpartition(-s, k - 1, axis=1)[:, :k]
-            owners.append(np.repeat(ids[a:a + 1024], k))
+            owners.append(np.repeat(np.arange(a, a + len(s)), k))
             others.append(ids[top].ravel())
             scores.append(np.take_along_axis(s, top, 1).ravel())
         if not owners:
             return _NEAR.empty_table()
-        return _near_table(rows["block"][0].as_py(), np.concatenate(owners), np.concatenate(others), np.concatenate(scores), keep)
+        owners, others = np.concatenate(owners), np.concatenate(others)
+        return _near_table(home[owners], ids[owners], others, np.concatenate(scores), np.ones(len(others), bool), keep)
     return run
 
 
-def _introduce(size: int, keep: int, per_member: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Within every list of a block, each member gets its nearest other members proposed, if they beat its own list."""
+def _introduce(size: int, keep: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Members of every list in a block that haven't met: proposed to each other if they beat what the other has."""
     def run(lists: pa.Table, named: pa.Table) -> pa.Table:
         if not lists.num_rows or not named.num_rows:
             return _NEAR.empty_table()
-        ids, vectors = named["id"].to_numpy(), _matrix(named["vector"], size)
-        worst = named["worst"].to_numpy()
-        order = np.argsort(ids)
+        order = np.argsort(named["id"].to_numpy())
+        ids, vectors = named["id"].to_numpy()[order], _matrix(named["vector"], size)[order]
+        worst, home = named["worst"].to_numpy()[order], named["home"].to_numpy()[order]
+        # Pairs that are listed already, as owner and other, both by their place here.
+        known, at = _lists(named["ids"])
+        owner = np.repeat(np.argsort(order), np.diff(at))
+        place = np.minimum(np.searchsorted(ids, known), len(ids) - 1)
+        listed = np.sort((owner * len(ids) + place)[ids[place] == known])
         members, offsets = _lists(lists["members"])
-        place = order[np.searchsorted(ids, members, sorter=order)]
-        owners, others, scores = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, np.float32)]
+        members, new = np.searchsorted(ids, members), _lists(lists["new"])[0].astype(bool)
+        pairs, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
         for a, b in zip(offsets[:-1], offsets[1:]):
-            own = place[a:b]
-            if len(own) < 2:
+            own, fresh = members[a:b], new[a:b]
+            if not fresh.any():
                 continue
-            m = vectors[own]
-            s = m @ m.T
-            np.fill_diagonal(s, -np.inf)
-            k = min(per_member, len(own) - 1)
-            top = np.argpartition(-s, k - 1, axis=1)[:, :k]
-            owners.append(np.repeat(own, k))
-            others.append(own[top].ravel())
-            scores.append(np.take_along_axis(s, top, 1).ravel())
-        owners, others, scores = np.concatenate(owners), np.concatenate(others), np.concatenate(scores)
-        # What is no nearer than the last of a full list would be dropped when lists are merged.
-        better = scores > worst[owners]
-        return _near_table(0, ids[owners[better]], ids[others[better]], scores[better], keep)
+            s = vectors[own] @ vectors[own].T
+            better = (s > worst[own][:, None]) & (fresh[:, None] | fresh)
+            np.fill_diagonal(better, False)
+            x, y = np.nonzero(better)
+            pairs.append(own[x] * len(ids) + own[y])
+            scores.append(s[x, y])
+        pairs, first = np.unique(np.concatenate(pairs), return_index=True)
+        scores = np.concatenate(scores)[first]
+        if len(listed):
+            unknown = listed[np.minimum(np.searchsorted(listed, pairs), len(listed) - 1)] != pairs
+            pairs, scores = pairs[unknown], scores[unknown]
+        owners = pairs // len(ids)
+        return _near_table(home[owners], ids[owners], ids[pairs % len(ids)], scores, np.ones(len(pairs), bool), keep)
     return run
 
 
@@ -128,44 +154,54 @@ def _merge(keep: int) -> Callable[[pa.Table], pa.Table]:
     """The best of all lists that a vector has in a block."""
     def run(rows: pa.Table) -> pa.Table:
         ids, offsets = _lists(rows["ids"])
-        scores, _ = _lists(rows["scores"])
-        owners = np.repeat(rows["id"].to_numpy(), np.diff(offsets))
-        return _near_table(rows["block"][0].as_py(), owners, ids, scores, keep)
+        scores, fresh = _lists(rows["scores"])[0], _lists(rows["fresh"])[0].astype(bool)
+        counts = np.diff(offsets)
+        return _near_table(np.repeat(rows["block"].to_numpy(), counts), np.repeat(rows["id"].to_numpy(), counts), ids, scores, fresh, keep)
     return run
 
 
 def _with_listing(near: DataFrame, listed_by: int) -> DataFrame:
-    """``id`` and ``members``: its list, itself, and up to ``listed_by`` vectors that list it.
+    """``block``, ``id`` and ``members``: itself, its list, and up to ``listed_by`` vectors that list it; ``new`` marks those found last.
 
-    Those are picked by hashed slots, so a vector that very many others list needs no more room than any other.
+    Those that list it are picked by hashed slots, new ones first, so a vector that very many others list needs no more room than any other.
     """
-    edges = near.select("id", F.explode("ids").alias("other"))
-    back = (edges.groupBy(F.col("other").alias("node"), F.pmod(F.xxhash64("id"), F.lit(listed_by)).alias("slot")).agg(F.min("id").alias("by"))
+    edges = near.select("id", F.explode(F.arrays_zip("ids", "fresh")).alias("to"))
+    slot = F.pmod(F.xxhash64("id"), F.lit(listed_by))
+    back = (edges.groupBy(F.col("to.ids").alias("node"), slot.alias("slot")).agg(F.min(F.struct((~F.col("to.fresh")).alias("old"), "id")).alias("by"))
             .groupBy("node").agg(F.collect_list("by").alias("by")))
-    return (near.join(back, F.col("id") == F.col("node"), "left")
-            .select("id", F.array_distinct(F.concat("ids", F.array("id"), F.coalesce("by", F.array().cast("array<bigint>")))).alias("members")))
+    joined = near.join(back, F.col("id") == F.col("node"), "left").withColumn("by", F.filter("by", lambda b: ~F.array_contains("ids", b["id"])))
+    by = F.coalesce("by", F.array().cast("array<struct<old:boolean,id:bigint>>"))
+    return joined.select("block", "id", F.concat(F.array("id"), "ids", F.transform(by, lambda b: b["id"])).alias("members"),
+                         F.concat(F.array(F.lit(False)), "fresh", F.transform(by, lambda b: ~b["old"])).alias("new"))
+
 
+def build_graph(vectors: DataFrame, size: int, count: int, neighbours: int = 24, listed_by: int = 16, rounds: int = 6, block_size: int = 512,
+                settled: float = 0.005) -> DataFrame:
+    """``id`` and ``members`` (ids of near vectors) for every row of ``vectors`` (``id``, ``vector`` of floats).
 
-def build_graph(vectors: DataFrame, size: int, count: int, neighbours: int = 24, listed_by: int = 16, rounds: int = 5,
-                block_size: int = 8192) -> DataFrame:
-    """``id`` and ``members`` (ids of near vectors) for every row of ``vectors`` (``id``, ``vector`` of floats)."""
+    Ends after ``rounds``, or once no more than the share ``settled`` of all list entries is new.
+    """
     blocks = -(-count // block_size)
-    # Two ways of cutting the vectors into blocks, so that lists lead out of every block.
-    starts = [vectors.withColumn("block", F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(blocks)).cast("int"))
-              .groupBy("block").applyInArrow(_first_lists(size, neighbours), NEAR) for salt in range(min(2, blocks))]
-    near = starts[0]
-    for more in starts[1:]:
-        near = near.unionByName(more)
-    near = stored(near.withColumn("block", _block(F.col("id"), blocks)).groupBy("block").applyInArrow(_merge(neighbours), NEAR), "graph")
-    for _ in range(rounds if blocks > 1 else 0):
-        lists = stored(_with_listing(near, listed_by).withColumn("block", _block(F.col("id"), blocks)), "graph-lists")
-        named = lists.select(F.col("block").alias("at"), F.explode("members").alias("named")).distinct()
-        last = near.select(F.col("id").alias("near_id"), F.when(F.size("ids") >= neighbours, F.element_at("scores", -1)).otherwise(F.lit(float("-inf"))).cast("float").alias("worst"))
-        brought = named.join(vectors.join(last, F.col("id") == F.col("near_id")), F.col("named") == F.col("id")).select("at", "id", "vector", "worst")
-        met = (lists.select("block", "members").groupBy("block").cogroup(brought.groupBy("at"))
-               .applyInArrow(_introduce(size, neighbours, 8), NEAR).withColumn("block", _block(F.col("id"), blocks)))
-        near = stored(met.unionByName(near).groupBy("block").applyInArrow(_merge(neighbours), NEAR), "graph")
-    return stored(_with_listing(near, listed_by), "graph-lists")
+    nodes = cut_by_nearness(vectors, size, blocks, 1, "block")
+    # Another way of cutting gives the first lists members from other blocks.
+    crossing = cut_by_nearness(nodes, size, blocks, 2, "other_block")
+    starts = [df.groupBy(by).applyInArrow(_first_lists(size, neighbours), NEAR) for df, by in ((nodes, "block"), (crossing.select("id", "vector", "block", "other_block"), "other_block"))]
+    near = stored(starts[0].unionByName(starts[1]).groupBy("block").applyInArrow(_merge(neighbours), NEAR), "graph")
+    for _ in range(rounds):
+        lists = stored(_with_listing(near, listed_by), "graph-lists")
+        meeting = lists.where(F.exists("new", lambda x: x))
+        named = meeting.select(F.col("block").alias("at"), F.explode("members").alias("named")).distinct()
+        last = F.when(F.size("ids") >= neighbours, F.element_at("scores", -1)).otherwise(F.lit(float("-inf"))).cast("float")
+        known = near.select(F.col("id").alias("near_id"), last.alias("worst"), "ids")
+        brought = (named.join(nodes.withColumnRenamed("block", "home"), F.col("named") == F.col("id")).join(known, F.col("named") == F.col("near_id"), "left")
+                   .select("at", "id", "vector", "home", F.coalesce("worst", F.lit(float("-inf")).cast("float")).alias("worst"), F.coalesce("ids", F.array().cast("array<bigint>")).alias("ids")))
+        met = meeting.select("block", "members", "new").groupBy("block").cogroup(brought.groupBy("at")).applyInArrow(_introduce(size, neighbours), NEAR)
+        before = near.withColumn("fresh", F.transform("fresh", lambda x: F.lit(False)))
+        near = stored(met.unionByName(before).groupBy("block").applyInArrow(_merge(neighbours), NEAR), "graph")
+        changed = near.agg(F.sum(F.size(F.filter("fresh", lambda x: x)))).first()[0] or 0
+        if changed <= settled * count * neighbours:
+            break
+    return stored(_with_listing(near, listed_by).select("id", "members"), "graph-lists")
 
 
 POOL = "block int, id bigint, vector array<float>, ids array<bigint>, scores array<float>, followed array<boolean>, next array<bigint>"
@@ -198,8 +234,8 @@ def _look(size: int, pool: int, follow: int) -> Callable[[pa.Table, pa.Table], p
     return run
 
 
-def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, size: int, query_count: int, pool: int = 256, follow: int = 32,
-                 steps: int = 8, block_size: int = 512) -> DataFrame:
+def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, size: int, query_count: int, pool: int = 512, follow: int = 64,
+                 steps: int = 8, block_size: int = 128) -> DataFrame:
     """``id`` and ``ids``: for every query in the graph, the nearest vectors that a greedy search finds.
 
     ``queries`` is a part of ``vectors``; each starts at its own list.
