@@ -1,125 +1,21 @@
-"""Review-text vectors and the text features derived from them.
-
-Texts are de-duplicated before encoding (most reviews share a handful of
-texts, the empty one above all), encoded in Arrow batches on the executors
-and joined back by text. The encoder is pluggable: ``encoder_factory`` is
-called once per Python worker and returns a function from a list of texts
-to an (n, dim) array. ``onnx_encoder`` wraps an exported transformer model
-with its tokenizer (first-token output, inputs cut to the model's 512-token
-limit). ``hashing_encoder`` is a deterministic, model-free stand-in that
-maps word unigrams and bigrams of the whole text to signed hashed
-dimensions; it keeps the jobs runnable where no model files are available.
-"""
+"""Text features of reviews, and a check that they are complete."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.ml.svd import fit_right_singular_vectors, projection
+from parcelscope.ml.term_components import term_components
 
-EMBEDDING_DIM = 768
-MAX_TOKENS = 512
 SVD_COMPONENTS = 50
-SVD_PREFIX = "bert_svd_"
-_WORD = re.compile(r"\w+", re.UNICODE)
-
-Encoder = Callable[[list[str]], np.ndarray]
-
-
-def hashing_encoder(dim: int = EMBEDDING_DIM) -> Encoder:
-    def encode(texts: list[str]) -> np.ndarray:
-        out = np.zeros((len(texts), dim), dtype=np.float32)
-        for i, text in enumerate(texts):
-            words = _WORD.findall(text.lower())
-            grams = words + [a + " " + b for a, b in zip(words, words[1:])]
-            for g in grams:
-                h = xxhash.xxh64_intdigest(g)
-                out[i, h % dim] += 1.0 if (h >> 63) & 1 else -1.0
-            norm = np.linalg.norm(out[i])
-            if norm > 0:
-                out[i] /= norm
-        return out
-    return encode
-
-
-def onnx_encoder(model_path: str, tokenizer_path: str, max_tokens: int = MAX_TOKENS) -> Encoder:
-    import onnxruntime
-    from tokenizers import Tokenizer
-
-    session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.enable_truncation(max_tokens)
-    tokenizer.enable_padding()
-    names = {i.name for i in session.get_inputs()}
-
-    def encode(texts: list[str]) -> np.ndarray:
-        batch = tokenizer.encode_batch(texts)
-        feeds = {"input_ids": np.array([e.ids for e in batch], dtype=np.int64),
-                 "attention_mask": np.array([e.attention_mask for e in batch], dtype=np.int64)}
-        if "token_type_ids" in names:
-            feeds["token_type_ids"] = np.array([e.type_ids for e in batch], dtype=np.int64)
-        hidden = session.run(None, {k: v for k, v in feeds.items() if k in names})[0]
-        return hidden[:, 0, :].astype(np.float32)
-    return encode
-
-
-def encoder_from_conf(spark) -> Callable[[], Encoder]:
-    """The ONNX encoder when the session names model and tokenizer files, else the stand-in."""
-    model = spark.conf.get("parcelscope.text.onnx_model", None)
-    tok = spark.conf.get("parcelscope.text.tokenizer", None)
-    if model and tok:
-        return lambda: onnx_encoder(model, tok)
-    return hashing_encoder
-
-
-def embed_distinct_texts(df: DataFrame, text_col: str, encoder_factory: Callable[[], Encoder],
-                         batch_size: int = 64, out: str = "embedding") -> DataFrame:
-    """One row per distinct text (missing text as ''), with its vector and row count."""
-    texts = (df.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-             .groupBy("text").agg(F.count(F.lit(1)).alias("rows")))
-
-    def encode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder_factory()
-        for pdf in batches:
-            for start in range(0, len(pdf), batch_size):
-                part = pdf.iloc[start:start + batch_size]
-                vecs = encode(part["text"].tolist())
-                yield pd.DataFrame({"text": part["text"].values, "rows": part["rows"].values,
-                                    out: [v.tolist() for v in vecs]})
-
-    return texts.mapInPandas(encode_batches, schema=f"text string, rows bigint, {out} array<float>")
-
-
-def embed_texts(df: DataFrame, text_col: str, encoder_factory: Callable[[], Encoder],
-                batch_size: int = 64, out: str = "embedding") -> DataFrame:
-    """``df`` with a vector for its text column (missing text encoded as '')."""
-    vectors = embed_distinct_texts(df, text_col, encoder_factory, batch_size, out).drop("rows")
-    keyed = df.withColumn("__text", F.coalesce(F.col(text_col), F.lit("")))
-    return keyed.join(vectors.withColumnRenamed("text", "__text"), on="__text", how="left").drop("__text")
-
+SVD_PREFIX = "text_svd_"
 
-def text_features(master: DataFrame, encoder_factory: Callable[[], Encoder], text_col: str = "review_comment_message",
-                  n_components: int = SVD_COMPONENTS, batch_size: int = 64) -> DataFrame:
-    """Append has_comment and n uncentred SVD components of the text vectors to every row.
 
-    The SVD is fitted over every row (each distinct text weighted by its row
-    count, so repeated empty texts weigh as they occur).
-    """
-    distinct = embed_distinct_texts(master, text_col, encoder_factory, batch_size)
-    basis = fit_right_singular_vectors(distinct, "embedding", n_components, weight="rows")
-    comps = distinct.select("text", projection(F.col("embedding"), basis).alias("__c"))
-    cols = [F.col("__c")[i].cast("float").alias(f"{SVD_PREFIX}{i}") for i in range(basis.shape[1])]
-    comps = comps.select(F.col("text").alias("__text"), *cols)
-    keyed = master.withColumns({"__text": F.coalesce(F.col(text_col), F.lit("")),
-                                "has_comment": F.col(text_col).isNotNull().cast("int")})
-    return keyed.join(comps, on="__text", how="left").drop("__text")
+def text_features(master: DataFrame, text_col: str = "review_comment_message", n_components: int = SVD_COMPONENTS) -> DataFrame:
+    """Append has_comment and ``n_components`` columns of uncentred singular-vector components of the weighted terms."""
+    rows = term_components(master, text_col, n_components, out="__components")
+    columns = {f"{SVD_PREFIX}{i}": F.col("__components")[i] for i in range(n_components)}
+    return rows.withColumns({"has_comment": F.col(text_col).isNotNull().cast("int"), **columns}).drop("__components")
 
 
 def validate_text_features(df: DataFrame, n_components: int = SVD_COMPONENTS) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Readers for the raw extracts: Parquet by default, CSV for landed files.
+"""Readers for the raw extracts stored as Parquet; :mod:`landed_csv` reads CSV files.
 
-Both readers select and cast columns *by name* against the declared schema,
+Columns are selected and cast *by name* against the declared schema,
 so extra columns are ignored, column order does not matter and a missing
 column is an error reported with the table's name.
 """
@@ -14,11 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelscope.sources.schemas import RAW_TABLES, TABLES
-
-
-class SchemaMismatch(ValueError):
-    """A source lacks a declared column or holds one of an incompatible type."""
+from parcelscope.sources.schemas import RAW_TABLES, TABLES, SchemaMismatch
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
@@ -48,39 +44,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base_dir, name)), TABLES[name], name)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str,
-                   null_tokens: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
-                   ) -> DataFrame:
-    """Read a landed CSV extract with a header, conformed to the declared schema.
-
-    Records may span lines inside quotes and quotes are escaped by doubling,
-    as spreadsheet exports write them. Every column is read as text first and
-    cast by name afterwards; the usual missing-value tokens become NULL and a
-    leading byte-order mark is stripped from the header. Zip prefixes with
-    leading zeros parse to their integer value.
-    """
-    schema = TABLES[name]
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').option("encoding", "UTF-8")
-           .option("mode", "FAILFAST").csv(path))
-    raw = raw.toDF(*[c.lstrip("﻿").strip() for c in raw.columns])
-    tokens = list(null_tokens)
-    cols = []
-    for field in schema.fields:
-        if field.name not in raw.columns:
-            raise SchemaMismatch(f"{name}: missing columns {[field.name]}")
-        text = F.col(field.name)
-        text = F.when(F.trim(text).isin(tokens), F.lit(None)).otherwise(text)
-        if isinstance(field.dataType, T.TimestampNTZType):
-            value = F.to_timestamp_ntz(F.trim(text))
-        elif isinstance(field.dataType, T.StringType):
-            value = text
-        else:
-            value = F.trim(text).cast(field.dataType)
-        cols.append(value.alias(field.name))
-    return raw.select(*cols)
-
-
 @dataclass(frozen=True)
 class RawTables:
     """The eight raw sources of the master base."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from parcelscope.jobs import common
 from parcelscope.ml import explain, svd
 from parcelscope.ml.models import BoostingParams
-from parcelscope.ml.text import hashing_encoder, text_features, validate_text_features
+from parcelscope.ml.text import text_features, validate_text_features
 from parcelscope.plans import modelling as plan
 from tests.conftest import data_root
 
@@ -66,14 +66,14 @@ def test_shap_adds_up_to_model_margin(spark):
 def test_text_features_are_complete(spark):
     sf = os.path.join(data_root(), "sf0.001")
     master = common.master(spark, sf)
-    feats = text_features(master, hashing_encoder, n_components=50)
+    feats = text_features(master, n_components=50)
     report = validate_text_features(feats).first()
     assert report.valid and report.rows_checked == master.count()
     assert feats.where(F.col("has_comment") == 1).count() == master.where("review_comment_message IS NOT NULL").count()
 
 
 def test_validation_fails_on_missing_columns(spark):
-    df = spark.createDataFrame([(1.0,)], "bert_svd_0 double")
+    df = spark.createDataFrame([(1.0,)], "text_svd_0 double")
     with pytest.raises(ValueError):
         validate_text_features(df)
 
