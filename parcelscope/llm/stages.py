@@ -60,6 +60,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the training shard of every document and its place in it."""
-    return (sharding.assign_shards(docs).drop("__size")
+    """Add the training shard of every document and its place in it.
+
+    Columns of docs that are named ``shard`` or ``slot`` already are replaced. Null texts are dealt like empty
+    ones, repeated rows each count, and an empty table stays empty.
+    """
+    return (sharding.assign_shards(docs.drop("shard", "slot")).drop("__size")
             .withColumnsRenamed({"__shard": "shard", "__slot": "slot"}))

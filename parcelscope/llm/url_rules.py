@@ -61,6 +61,28 @@ def url_tokens(host: Column, path: Column) -> Column:
                                      F.transform(words, lambda x: F.concat(F.lit("p:"), x))))
 
 
+def token_groups(labelled: DataFrame, min_support: float) -> DataFrame:
+    """One row with ``item``, a map from each frequent token to the first of those that occur in exactly the same URLs.
+
+    Item sets double with every token that always comes with the others, as in many copies of one long URL; as
+    one item they don't. A frequent token is in at least ``min_support`` of the URLs, which bounds the map.
+    """
+    rows = labelled.withColumn("row", F.monotonically_increasing_id())
+    mark = lambda salt: F.sum(F.xxhash64("row", F.lit(salt)).cast("decimal(20,0)"))
+    found = rows.select("row", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"), F.struct(mark(1), mark(2)).alias("urls"))
+    frequent = found.where(F.col("n") >= min_support * labelled.count())
+    groups = frequent.groupBy("n", "urls").agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+    pairs = groups.select(F.explode("tokens").alias("token"), "item")
+    return pairs.agg(F.map_from_entries(F.collect_list(F.struct("token", "item"))).alias("item"))
+
+
+def as_items(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the items that their ``tokens`` stand for, in order."""
+    named = F.array_intersect("tokens", F.map_keys("item"))
+    return (rows.crossJoin(F.broadcast(groups))
+            .withColumn("tokens", F.array_sort(F.array_distinct(F.transform(named, lambda t: F.element_at("item", t))))).drop("item"))
+
+
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Association rules from token sets to a verdict.
 
@@ -118,11 +140,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], min_support:
     if labelled.isEmpty():
         return rows.select("page_id", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"),
                            F.lit(None).cast("double").alias("confidence"))
-    mined = stored(mine_rules(labelled, min_support, min_confidence), "url-rules-kept")
-    # Only tokens that some rule names matter, so URLs fall into few distinct token sets. A named token holds at
-    # least `min_support` of the labelled URLs, which bounds the broadcast list.
+    groups = stored(token_groups(labelled, min_support), "url-token-groups")
+    mined = stored(mine_rules(as_items(labelled, groups), min_support, min_confidence), "url-rules-kept")
+    # Only tokens that some rule names matter, so URLs fall into few distinct token sets.
     known = mined.select(F.explode("items").alias("token")).agg(F.collect_set("token").alias("known"))
-    unruled = (rows.where("given IS NULL").crossJoin(F.broadcast(known))
+    unruled = (as_items(rows.where("given IS NULL"), groups).crossJoin(F.broadcast(known))
                .withColumn("tokens", F.array_sort(F.array_intersect("tokens", "known"))).drop("known"))
     judged = judge(unruled.select("tokens").distinct(), mined, default)
     ruled = rows.where("given IS NOT NULL").select("page_id", "host", "path", "given.rule", "given.verdict",

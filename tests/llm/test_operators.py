@@ -37,6 +37,14 @@ def test_mined_rules_judge_other_urls(spark):
     assert got[200]["confidence"] == 1.0 and got[202]["confidence"] is None
 
 
+def test_copies_of_a_long_url_are_one_item(spark):
+    path = "/".join(f"part{i}" for i in range(40))
+    rows = [(i, f"http://h{i}.net/{path}") for i in range(20)] + [(100 + i, f"http://h{i}.org/fr/news/{i}") for i in range(60)]
+    rows += [(200, "http://other.io/part7/x"), (201, "http://other.io/news/9")]
+    got = {r["page_id"]: r for r in url_rules.filter_urls(spark.createDataFrame(rows, "page_id bigint, url string"), RULES).collect()}
+    assert [got[k]["verdict"] for k in (200, 201)] == ["block", "allow"] and got[200]["confidence"] == 1.0
+
+
 def test_surrogates_keep_kind_format_and_identity():
     key = b"test key"
     # Invented personal data.

@@ -27,3 +27,11 @@ def test_one_of_similar_stays_whatever_the_ids(spark, documents):
     assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(want, key=str)
     unique = documents([a, b, a])
     assert sorted(r["doc_id"] for r in stages.keep_one_of_similar(spark, unique, "").collect()) == [0, 1]
+
+
+def test_shards_replace_columns_of_their_names(spark, documents):
+    docs = documents(["a b", None, "", "a b"], shard="clash", slot="clash")
+    dealt = stages.deal_shards(spark, docs, "")
+    assert [c for c in dealt.columns if c in ("shard", "slot")] == ["shard", "slot"]
+    rows = {r["doc_id"]: r["shard"] for r in dealt.collect()}
+    assert len(rows) == 4 and rows[0] == rows[3] and set(rows.values()) <= set(range(8))
