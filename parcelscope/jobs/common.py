@@ -45,8 +45,8 @@ def processed(spark: SparkSession, data_dir: str) -> DataFrame:
     key = (id(spark), input_version(spark, data_dir))
     held = _STORED.get(key)
     if held is None or held[0] is not spark:
-        base = build_processed_base(consolidated(spark, data_dir), materialize=materialized)
-        held = _STORED[key] = (spark, materialized(base, "processed"))
+        base = build_processed_base(consolidated(spark, data_dir))
+        held = _STORED[key] = (spark, stored(base, "processed"))
     return held[1]
 
 

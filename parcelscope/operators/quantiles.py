@@ -2,13 +2,10 @@
 
 ``percentile`` keeps one counter per distinct value in a single buffer,
 which is exact but funnels every distinct value of a continuous column
-through one task. Here distinct values are counted (combined map-side),
-cut into value ranges at approximate quantiles so that each range holds a
-similar number of distinct values, and running counts are computed inside
-each range plus the totals of the ranges below it. The values at the
-target ranks are then picked out with a join against a table of a few
-target rows. The per-value counts are checkpointed once; everything else
-stays lazy and distributed.
+through one task. Here distinct values are counted (combined map-side) and
+stored in value ranges. The totals of the ranges tell which of them hold a
+wanted rank; only those are ordered, each in its own task. A value costs the
+same however large the table is.
 """
 
 from __future__ import annotations
@@ -18,14 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelscope.session import ensure_checkpoint_dir
+from parcelscope.session import stored
 
-VALUES_PER_RANGE = 100_000
 
+def in_value_ranges(counts: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """``counts`` stored in ranges of the columns ``order``, with ``__r``: the range's number, rising with its values.
 
-def value_ranges(counts: DataFrame, per_range: int = VALUES_PER_RANGE) -> int:
-    """Ranges to cut a table of distinct values into, in proportion to its rows."""
-    return max(2, -(-counts.count() // per_range))
+    Spark picks the limits from a sample of the rows, so ranges are about equally long. There are ``ranges`` of them, or
+    as many as the session's shuffle partitions. Storing them keeps a row's range the same for every later reader.
+    """
+    cut = counts.repartitionByRange(ranges, *order) if ranges else counts.repartitionByRange(*order)
+    return stored(cut.withColumn("__r", F.spark_partition_id()), "value-ranges")
 
 
 def grouped_exact_percentiles(df: DataFrame, group: Sequence[str], col: str, probs: Sequence[float],
@@ -39,33 +39,26 @@ def grouped_exact_percentiles(df: DataFrame, group: Sequence[str], col: str, pro
     x = F.col(col).cast("double")
     counts = (df.select(*group, x.alias("__x")).where(F.col("__x").isNotNull() & ~F.isnan("__x"))
               .groupBy(*group, "__x").agg(F.count(F.lit(1)).alias("__c")))
-    # The counts feed five steps; checkpointing them runs the input plan once.
-    ensure_checkpoint_dir(df.sparkSession)
-    counts = counts.checkpoint(eager=True)
-    ranges = ranges or value_ranges(counts)
-    cuts = counts.groupBy(*group).agg(
-        F.percentile_approx("__x", F.array(*[F.lit(i / ranges) for i in range(1, ranges)]), F.lit(max(10_000, 20 * ranges))).alias("__cuts"),
-        F.sum("__c").alias("__n"))
-    # One row per group: bounded by the number of groups.
-    ranged = (counts.join(F.broadcast(cuts), on=group, how="inner") if group else counts.crossJoin(F.broadcast(cuts)))
-    ranged = ranged.withColumn("__r", F.size(F.filter("__cuts", lambda c: c < F.col("__x")))).drop("__cuts")
-    totals = ranged.groupBy(*group, "__r").agg(F.sum("__c").alias("__rc"))
-    below = Window.partitionBy(*group).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, "__r", F.coalesce(F.sum("__rc").over(below), F.lit(0)).alias("__off"))
-    within = Window.partitionBy(*group, "__r").orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (ranged.join(offsets, on=[*group, "__r"])
-              .withColumn("__end", F.col("__off") + F.sum("__c").over(within))
-              .withColumn("__start", F.col("__end") - F.col("__c")))
+    placed = in_value_ranges(counts, [*group, "__x"], ranges)
+    # One row per group and range: the ranks that it holds.
+    below = Window.partitionBy(*group).orderBy("__r").rowsBetween(Window.unboundedPreceding, 0)
+    spans = (placed.groupBy(*group, "__r").agg(F.sum("__c").alias("__rc"))
+             .select(*group, "__r", (F.sum("__rc").over(below) - F.col("__rc")).alias("__from"), F.sum("__rc").over(below).alias("__to"),
+                     F.sum("__rc").over(Window.partitionBy(*group)).alias("__n")))
     # Two target ranks per probability (the neighbours of the interpolated position).
     arms = []
     for i, p in enumerate(probs):
         pos = (F.col("__n") - 1) * F.lit(float(p))
         arms.append(F.struct(F.lit(i).alias("i"), F.lit(0).alias("side"), F.floor(pos).alias("k"), pos.alias("pos")))
         arms.append(F.struct(F.lit(i).alias("i"), F.lit(1).alias("side"), F.ceil(pos).alias("k"), pos.alias("pos")))
-    targets = cuts.select(*group, F.explode(F.array(*arms)).alias("t")).select(*group, "t.*")
-    cond = (F.col("k") >= F.col("__start")) & (F.col("k") < F.col("__end"))
-    hits = placed.join(targets, on=group, how="inner").where(cond) if group else \
-        placed.join(F.broadcast(targets), cond)
+    held = F.filter(F.array(*arms), lambda t: (t["k"] >= F.col("__from")) & (t["k"] < F.col("__to")))
+    wanted = spans.select(*group, "__r", "__from", held.alias("__targets")).where(F.size("__targets") > 0)
+    # At most two ranges per group and probability.
+    within = Window.partitionBy(*group, "__r").orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = (placed.join(F.broadcast(wanted), on=[*group, "__r"])
+               .withColumn("__end", F.col("__from") + F.sum("__c").over(within)))
+    hits = ordered.select(*group, "__x", F.inline(F.filter(
+        "__targets", lambda t: (t["k"] >= F.col("__end") - F.col("__c")) & (t["k"] < F.col("__end")))))
     per_prob = hits.groupBy(*group, "i").agg(
         F.max(F.when(F.col("side") == 0, F.col("__x"))).alias("__lo"),
         F.max(F.when(F.col("side") == 1, F.col("__x"))).alias("__hi"),

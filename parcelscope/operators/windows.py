@@ -4,20 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.session import stored
 
 
+def _same(columns: Sequence[str]) -> Column:
+    """128 bits that rows share only if they are equal in ``columns``, nulls included."""
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in columns])
+    return F.struct(*[F.xxhash64(F.lit(seed), nulls, *columns).alias(f"h{seed}") for seed in (1, 2)])
+
+
 def prior_mean(df: DataFrame, key: str, value: str, time_col: str, tie_cols: Sequence[str],
-               out: str, bucket: str = "hour") -> DataFrame:
+               out: str, bucket: str = "hour", row_id: str | None = None) -> DataFrame:
     """Mean of ``value`` over the same key's rows strictly earlier in (time, ties).
 
     Rows equal in every ordering column and in ``value`` are copies of one
     another and are ranked arbitrarily among themselves, so each later copy
     sees the earlier copies. NULL where no earlier row exists.
 
+    ``row_id`` names a column of ``df`` that ``monotonically_increasing_id`` filled
+    before the rows were stored. Without it, the rows are stored here first.
+
     A plain window partitioned by ``key`` would put a dominant key (say, one
     seller with a third of all rows) into a single task. Instead:
 
@@ -25,16 +34,21 @@ def prior_mean(df: DataFrame, key: str, value: str, time_col: str, tie_cols: Seq
     * distinct rows are grouped by (key, time bucket): per-bucket counts and
       sums are prefix-summed over each key's buckets (a small table), and the
       window that orders distinct rows is partitioned by (key, bucket);
-    * copies of one distinct row are numbered per input partition
-      (:func:`copy_index`), so even a huge group of copies is spread over
+    * copies of one distinct row are numbered per partition of the stored
+      rows, so even a huge group of copies is spread over
       many tasks, and copy k adds k earlier rows of its own value.
+
+    The history has only ids, hashes and sums; it meets the full rows once, by id.
     """
+    if row_id is None:
+        kept = stored(df.withColumn("__row", F.monotonically_increasing_id()), "history-rows")
+        return prior_mean(kept, key, value, time_col, tie_cols, out, bucket, "__row").drop("__row")
     b = "__prior_bucket"
     order_cols = list(dict.fromkeys([time_col, *tie_cols]))
     ident = list(dict.fromkeys([key, *order_cols, value]))
-    rows = df.withColumn(b, F.date_trunc(bucket, F.col(time_col)))
     v = F.col(value).cast("double")
-    distinct = rows.groupBy(b, *ident).agg(F.count(F.lit(1)).alias("__m"))
+    distinct = (df.groupBy(*ident).agg(F.count(F.lit(1)).alias("__m"))
+                .withColumns({b: F.date_trunc(bucket, F.col(time_col)), "__same": _same(ident)}))
     weighted_n = F.when(F.col(value).isNotNull(), F.col("__m")).otherwise(F.lit(0))
     weighted_s = F.coalesce(F.col("__m") * v, F.lit(0.0))
     distinct = distinct.withColumns({"__wn": weighted_n, "__ws": weighted_s})
@@ -45,22 +59,24 @@ def prior_mean(df: DataFrame, key: str, value: str, time_col: str, tie_cols: Seq
         F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__n0"),
         F.coalesce(F.sum("__bs").over(before), F.lit(0.0)).alias("__s0"))
     inner = Window.partitionBy(key, b).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (distinct.join(offsets, on=[F.col(key).eqNullSafe(F.col("__okey")), F.col(b).eqNullSafe(F.col("__ob"))],
-                            how="left")
-              .select(*[F.col(c).alias(f"__d_{i}") for i, c in enumerate(ident)],
-                      (F.col("__n0") + F.coalesce(F.sum("__wn").over(inner), F.lit(0))).alias("__nb"),
-                      (F.col("__s0") + F.coalesce(F.sum("__ws").over(inner), F.lit(0.0))).alias("__sb")))
-    numbered = copy_index(rows, ident)
-    cond = None
-    for i, c in enumerate(ident):
-        term = F.col(c).eqNullSafe(F.col(f"__d_{i}"))
-        cond = term if cond is None else cond & term
-    joined = numbered.join(ranked, on=cond, how="inner")
-    own = F.when(F.col(value).isNotNull(), F.col("__copy")).otherwise(F.lit(0))
-    n = F.col("__nb") + own
-    s_ = F.col("__sb") + F.coalesce(F.col("__copy") * v, F.lit(0.0))
-    return (joined.withColumn(out, F.when(n > 0, s_ / n))
-            .drop(b, "__nb", "__sb", "__copy", "__copies", *[f"__d_{i}" for i in range(len(ident))]))
+    ranked = (distinct.withColumns({"__nb": F.coalesce(F.sum("__wn").over(inner), F.lit(0)),
+                                    "__sb": F.coalesce(F.sum("__ws").over(inner), F.lit(0.0))})
+              .join(offsets, on=[F.col(key).eqNullSafe(F.col("__okey")), F.col(b).eqNullSafe(F.col("__ob"))])
+              .select(F.col("__same").alias("__ranked"), (F.col("__n0") + F.col("__nb")).alias("__nb"), (F.col("__s0") + F.col("__sb")).alias("__sb")))
+
+    # An id's upper bits are the partition in which its row was stored.
+    rows = df.select(F.col(row_id).alias("__id"), v.alias("__v"), _same(ident).alias("__same"), F.shiftright(row_id, 33).alias("__part"))
+    parts = rows.groupBy("__same", "__part").agg(F.count(F.lit(1)).alias("__mp"))
+    parts_before = Window.partitionBy("__same").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (parts.withColumn("__copies_before", F.coalesce(F.sum("__mp").over(parts_before), F.lit(0)))
+             .join(ranked, F.col("__same") == F.col("__ranked")).drop("__mp", "__ranked"))
+    within = Window.partitionBy("__same", "__part").orderBy("__id")
+    copy = F.col("__copies_before") + F.col("__local") - 1
+    n = F.col("__nb") + F.when(F.col("__v").isNotNull(), copy).otherwise(F.lit(0))
+    total = F.col("__sb") + F.coalesce(copy * F.col("__v"), F.lit(0.0))
+    means = (rows.withColumn("__local", F.row_number().over(within)).join(parts, ["__same", "__part"])
+             .select("__id", F.when(n > 0, total / n).alias(out)))
+    return df.join(means, F.col(row_id) == F.col("__id")).drop("__id")
 
 
 def expanding_prior_mean_simple(df: DataFrame, key: str, value: str, order: Sequence[str], out: str) -> DataFrame:
@@ -69,7 +85,6 @@ def expanding_prior_mean_simple(df: DataFrame, key: str, value: str, order: Sequ
     return df.withColumn(out, F.avg(F.col(value).cast("double")).over(w))
 
 
-
 def prior_event_mean(rows: DataFrame, events: DataFrame, key: str, row_time: str, event_time: str,
                      value: str, out: str, bucket: str = "hour") -> DataFrame:
     """For each row, the mean ``value`` of the same key's events strictly before the row's time.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from parcelscope.functions.timeparts import is_weekend, weekday_monday0, whole_d
 from parcelscope.operators.cleaning import cap_above, exact_quantile
 from parcelscope.operators.quantiles import exact_percentiles
 from parcelscope.operators.windows import prior_mean
+from parcelscope.session import stored
 
 CONSOLIDATED_COLUMNS = [
     "order_id", "order_item_id", "order_purchase_timestamp", "order_delivered_customer_date",
@@ -81,21 +80,17 @@ def with_processed_features(consolidated: DataFrame) -> DataFrame:
         F.try_divide(F.col("seller_customer_distance_km"), F.col("estimated_delivery_days").cast("double")))
 
 
-def build_processed_base(consolidated: DataFrame,
-                         materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def build_processed_base(consolidated: DataFrame) -> DataFrame:
     """Add the eight processed features, cap and drop outliers, then add seller history.
 
     Order matters: the dispatch cap (99th percentile) and the km/day median
     are taken over all consolidated rows, before rows with more than 200
     km/day are dropped; seller history and its fallback use the kept rows.
 
-    The featured rows feed four passes (two global statistics, the seller
-    buckets and the row window). ``materialize`` (a checkpoint, say) stores
-    them once so the joins behind them run once rather than per pass.
+    The featured rows feed several passes (two global statistics, the seller
+    history and the result), so they are stored once, with an id by which the history finds them.
     """
-    featured = with_processed_features(consolidated)
-    if materialize is not None:
-        featured = materialize(featured)
+    featured = stored(with_processed_features(consolidated).withColumn("__row", F.monotonically_increasing_id()), "features")
     # Dispatch windows are whole days (few distinct values), so ``percentile``
     # is cheap; km/day is continuous and needs the distributed selection.
     stats = featured.agg(exact_quantile("seller_dispatch_window", DISPATCH_CAP_QUANTILE).alias("__dispatch_cap")) \
@@ -110,7 +105,7 @@ def build_processed_base(consolidated: DataFrame,
                .where(F.col("km_per_estimated_day") <= MAX_KM_PER_DAY))
     global_rate = cleaned.agg(F.avg(F.col("is_late").cast("double")).alias("__global_rate"))
     history = prior_mean(cleaned, key="seller_id", value="is_late", time_col="order_purchase_timestamp",
-                         tie_cols=HISTORY_TIE_COLUMNS, out="__prior")
+                         tie_cols=HISTORY_TIE_COLUMNS, out="__prior", row_id="__row")
     return (history.crossJoin(F.broadcast(global_rate))
             .withColumn("seller_late_rate", F.coalesce(F.col("__prior"), F.col("__global_rate")))
             .select(*PROCESSED_COLUMNS))

@@ -156,6 +156,15 @@ def test_kde_matches_direct_sum(spark):
     assert [r.density for r in got] == pytest.approx(dens.tolist())
 
 
+def test_kde_leaves_out_only_what_does_not_count(spark):
+    x = np.append(np.random.default_rng(6).normal(size=3000), 60.0)
+    got = profiling.gaussian_kde(spark.createDataFrame([(float(v),) for v in x], "x double"), "x").collect()
+    h = x.std(ddof=1) * len(x) ** (-0.2)
+    z = (np.linspace(x.min(), 60, 200)[:, None] - x) / h
+    want = np.exp(-z ** 2 / 2).sum(1) / (len(x) * h * math.sqrt(2 * math.pi))
+    assert [r.density for r in got] == pytest.approx(want.tolist(), abs=1e-9) and min(r.density for r in got) == 0
+
+
 def test_box_stats(spark):
     vals = [1.0, 2.0, 3.0, 4.0, 100.0]
     df = spark.createDataFrame([(0, v) for v in vals], "g int, v double")
