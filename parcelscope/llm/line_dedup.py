@@ -136,8 +136,14 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """
     kept = kept_lines(docs, min_chars).select(F.col("doc_id").alias("__id"), F.col("kept").alias("__kept"))
     lines = F.split("text", "\n", -1)
-    rows = docs.join(kept, F.col("doc_id") == F.col("__id"), "left").withColumn("__kept", F.coalesce("__kept", F.array().cast("array<int>")))
-    # Lines with their numbers: a map from number to place in `kept` would cost more than a lookup in a short array.
-    stays = F.filter(lines, lambda line, i: ((F.length(line) < min_chars) & ~line.rlike(VISIBLE)) | F.col("doc_id").isNull() | F.array_contains("__kept", i))
+    rows = docs.join(kept, F.col("doc_id") == F.col("__id"), "left")
+    # One flag a line, so that no line searches the list of kept ones: each kept number adds the gap before it and itself.
+    order = F.array_sort(F.coalesce("__kept", F.array().cast("array<int>")))
+    before = F.concat(F.array(F.lit(-1)), F.slice(order, 1, F.greatest(F.size(order) - 1, F.lit(0))))
+    flags = F.flatten(F.transform(F.filter(F.arrays_zip(before.alias("last"), order.alias("at")), lambda x: x["at"].isNotNull()),
+                                  lambda x: F.concat(F.array_repeat(F.lit(False), x["at"] - x["last"] - 1), F.array(F.lit(True)))))
+    blank = lambda line: (F.length(line) < min_chars) & ~line.rlike(VISIBLE)
+    marked = F.zip_with(lines, flags, lambda line, kept: F.struct(line.alias("line"), (F.coalesce(kept, F.lit(False)) | blank(line) | F.col("doc_id").isNull()).alias("stays")))
+    stays = F.transform(F.filter(marked, lambda x: x["stays"]), lambda x: x["line"])
     return (rows.withColumn("__stays", stays).withColumn("__removed", F.coalesce(F.size(lines) - F.size("__stays"), F.lit(0)))
             .withColumn("text", F.when(F.col("text").isNotNull(), F.array_join("__stays", "\n"))).drop("__id", "__kept", "__stays"))

@@ -5,7 +5,8 @@ the source's own size is met with whole copies of all its documents first;
 the rest is a sample without replacement: each document draws a random
 number u, documents are ranked by the odds of u divided by the odds of their
 inclusion probability, and the lowest ranks are taken until the words are
-reached. Draws are hashes of the document id, so reruns agree.
+reached. A document's inclusion probability grows with its words, so long
+documents, which show a model more context, are the likelier ones. Draws are hashes of the document id, so reruns agree.
 
 No source is ever sorted in one task. Ranks fall into fixed ranges; word
 totals per (source, range) locate the range where a source's sample ends,
@@ -25,6 +26,11 @@ RANK_RANGES = 4096
 BROADCAST_SOURCES = 10_000
 
 
+def _importance(size: Column) -> Column:
+    """Inclusion weight of a document of ``size`` words; one without words is drawn like one with a single word."""
+    return F.greatest(size, F.lit(1)).cast("double")
+
+
 def source_targets(totals: DataFrame, weights: Sequence[float], share: float, max_repeats: float) -> DataFrame:
     """Target words per source: ``totals`` has ``source`` and ``source_size``.
 
@@ -136,8 +142,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     their source's draw. A null source is a source of its own. Rows that repeat
     with the same id are taken or left together. An empty table stays empty.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("importance")), "mix-sizes")
-    taken = apply_mix(docs, plan_mix(sizes, weights, share, max_repeats, seed), seed=seed)
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = stored(sizes.withColumn("importance", _importance(F.col("size"))), "mix-sizes")
+    taken = apply_mix(docs, plan_mix(sizes, weights, share, max_repeats, seed), _importance(word_count(docs["text"])), seed)
     repeated = taken.where("__mix_copies > 0").withColumn("__mix_copy", F.explode(F.array_repeat(F.lit(1), F.col("__mix_copies"))))
     return repeated.select(*[F.col(c) for c in docs.columns])
 
@@ -148,7 +155,8 @@ def mixed_words(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
 
     Columns ``doc_id, size, source_size, target, taken``.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("importance")), "mix-sizes")
-    taken = apply_mix(sizes, plan_mix(sizes, weights, share, max_repeats, seed), seed=seed)
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = stored(sizes.withColumn("importance", _importance(F.col("size"))), "mix-sizes")
+    taken = apply_mix(sizes, plan_mix(sizes, weights, share, max_repeats, seed), sizes["importance"], seed)
     return taken.select("doc_id", "size", F.col("__mix_source_size").alias("source_size"), F.col("__mix_target").alias("target"),
                         (F.col("__mix_copies") * F.col("size")).alias("taken"))

@@ -254,8 +254,11 @@ def group_similar(docs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast((elements[order], weights[order]))
     boundary = choose_boundary({r["n_shingles"]: r["count"] for r in
                                 usable.where(F.col("n_shingles").between(3, LARGEST_SMALL)).groupBy("n_shingles").count().collect()})
-    same = usable.groupBy("n_shingles", "f1", "f2").agg(F.min("doc_id").alias("first"))
-    first_of = stored(usable.join(same, ["n_shingles", "f1", "f2"]).select("doc_id", "n_shingles", "first").distinct(), "set-copies")
+    # Only sets that repeat are looked up, in a stored table, so that Spark can split the rows of a set with very many copies.
+    same = (usable.groupBy("n_shingles", "f1", "f2").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").drop("n"))
+    first_of = stored(usable.join(stored(same, "set-repeated"), ["n_shingles", "f1", "f2"], "left")
+                      .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")).distinct(), "set-copies")
 
     postings = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_post(shared, boundary), "key bigint, doc_id bigint")
     met = postings.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_meetings, "doc_id bigint, pivot bigint").distinct()

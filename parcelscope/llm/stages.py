@@ -14,16 +14,19 @@ from parcelscope.llm.common import stored, table
 BROADCAST_IDS = 1_000_000
 
 
-def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters.
+def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str, least: float = 0.5) -> DataFrame:
+    """Name the language of unlabelled documents and drop those in no language that the corpus knows.
 
-    A corpus without language labels teaches no language, so only the letters count.
+    Dropped are null texts, texts without letters, and texts whose likeliest language has a
+    probability below ``least``. Languages given in ``lang`` stay as they are. A corpus without
+    labels teaches no language, so only the letters count and ``lang`` stays null.
     """
     model = language_id.fit_language_model(docs.where(F.col("lang") != language_id.UNKNOWN))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.predict_language(docs, model, lang_name="__found", score_name="__found_score")
-    return found.where(F.col("__found") != language_id.UNKNOWN).select(*docs.columns)
+    known = found.where((F.col("__found") != language_id.UNKNOWN) & (F.col("__found_score") >= least))
+    return known.withColumn("lang", F.coalesce("lang", "__found")).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,13 +52,21 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, verbatim or with few edits."""
+    """Drop documents that hold a benchmark item, verbatim or with few edits.
+
+    Null and empty texts hold none and stay; so does everything if the benchmark is empty. Repeated rows
+    are judged alike.
+    """
     marked = decontamination.mark_leaks(docs, table(spark, data_dir, "benchmark"), name="__leaks_found")
     return marked.where(F.size("__leaks_found") == 0).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources reach their target weights."""
+    """Repeat or drop documents so that sources reach their target weights.
+
+    Documents without words follow their source's draw, a null source is one of its own, repeated rows are
+    taken or left together, and an empty table stays empty.
+    """
     return mixing.mix_sources(docs)
 
 

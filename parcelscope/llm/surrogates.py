@@ -2,8 +2,9 @@
 
 A surrogate comes from a keyed permutation of all values that look alike: as
 many letters, digits and signs in the same places. Digits become digits,
-vowels vowels and consonants consonants of the same script, and a first name
-another one of its gender and script. A permutation gives different values
+vowels vowels and consonants consonants of the same script, and a listed first name
+another one of its gender and script. Names are replaced word by word, so a
+surname keeps its surrogate wherever it stands, also where a text repeats it alone. A permutation gives different values
 different surrogates and a value the same one wherever it occurs, without a
 table of replacements. Case and separators stay, so spellings of one value
 still belong together. Without the key no surrogate leads back.
@@ -26,24 +27,45 @@ from parcelscope.llm.common import slices
 
 # First names by gender and script; a surrogate is drawn from the same list.
 FIRST_NAMES = {
-    ("female", "latin"): ["anna", "carmen", "charlotte", "claire", "elena", "emma", "hannah", "ingrid", "julia", "laura", "lucia", "maria", "marie", "sarah", "sofia", "susan"],
-    ("male", "latin"): ["carlos", "daniel", "david", "felix", "hans", "james", "jean", "john", "jorge", "louis", "lukas", "michael", "pablo", "peter", "pierre", "thomas"],
+    ("female", "latin"): ["ana", "andrea", "anna", "camille", "carmen", "charlotte", "claire", "elena", "elizabeth", "emily", "emma", "hannah", "ingrid",
+                          "isabel", "jennifer", "julia", "katharina", "laura", "lucia", "maria", "marie", "martina", "mary", "nathalie", "patricia",
+                          "petra", "sabine", "sarah", "sofia", "sophie", "susan", "ursula"],
+    ("male", "latin"): ["alexander", "andreas", "antoine", "antonio", "carlos", "daniel", "david", "felix", "françois", "hans", "james", "jean", "john",
+                        "jorge", "josé", "juan", "klaus", "louis", "lukas", "luis", "michael", "miguel", "nicolas", "pablo", "paul", "peter", "pierre",
+                        "robert", "stefan", "thomas", "william", "wolfgang"],
     ("female", "cyrillic"): ["анна", "екатерина", "елена", "ирина", "мария", "наталья", "ольга", "татьяна"],
     ("male", "cyrillic"): ["алексей", "андрей", "борис", "дмитрий", "иван", "николай", "пётр", "сергей"],
 }
+# Words that a person's name follows: forms of address, and phrases by which people introduce themselves.
+GERMAN_TITLES = ["Herr", "Herrn", "Frau"]
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Señor", "Señora", "Sr", "Sra", "Monsieur", "Madame", "Mme"]
+INTRODUCTIONS = ["my name is", "mein Name ist", "ich heiße", "me llamo", "mi nombre es", "je m'appelle", "mon nom est", "меня зовут"]
+# Small words inside surnames, which stay as they are.
+PARTICLES = ["al", "bin", "da", "de", "del", "della", "den", "der", "di", "dos", "du", "el", "la", "le", "ten", "van", "von", "zu"]
 # Letters and digits that may stand for one another.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
 
+CAPITALISED = [n.capitalize() for names in FIRST_NAMES.values() for n in names]
+_FIRST = rf"(?:{'|'.join(CAPITALISED)})\b(?:[ -](?:{'|'.join(CAPITALISED)})\b)*"
+_WORD = r"[^\W\d_a-zа-яёß-ÿ][^\W\d_]+"
+_SURNAME = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,3}}(?:[DO]['’])?{_WORD}(?:-{_WORD})*"
+
 PATTERN = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
     r"|(?P<card>(?<!\d)\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?!\d))"
-    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d))"
-    r"|(?P<name>\b(?:" + "|".join(n.capitalize() for names in FIRST_NAMES.values() for n in names) + r") [^\W\d_a-zа-яß-ÿ][^\W\d_]+)")
+    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+    # Without a country code: an area code in brackets or with a leading zero, or three groups as in 555-123-4567.
+    r"|(?<![\w+.,-])(?=\(?\d(?:[ ()-]{0,2}\d){6,11}(?![\d.,-]*\d))(?:\(\d{2,5}\) ?|0\d{1,4}[ -]?|\d{3}-(?=\d{3}-\d{4}))\d{3,8}(?:[ -]\d{2,5}){0,3}(?!\d))"
+    # A German noun may follow the surname and has a capital too, so only one word counts there.
+    rf"|\b(?:{'|'.join(GERMAN_TITLES)}) (?P<addressed>{_FIRST} {_SURNAME}|{_SURNAME})"
+    rf"|\b(?:(?:{'|'.join(TITLES)})\.?|(?i:{'|'.join(INTRODUCTIONS)})) (?P<called>{_FIRST} {_SURNAME}|{_SURNAME}(?: {_SURNAME})?)"
+    rf"|\b(?P<name>{_FIRST} {_SURNAME})")
 
 # What any match of PATTERN holds; most texts don't, and are passed over quickly.
-NUMBER = re.compile(r"\d\.\d|\d{4}|\+\d")
-CAPITALISED = [n.capitalize() for names in FIRST_NAMES.values() for n in names]
+NUMBER = re.compile(r"\d\.\d|\d{3}|\+\d")
+CALLED = re.compile(rf"\b(?:{'|'.join(GERMAN_TITLES + TITLES)})\.? |(?i:{'|'.join(INTRODUCTIONS)}) ")
+WORDS = re.compile(r"[^\W\d_]+")
 
 PLACES = {c: (alphabet, i) for alphabet in ALPHABETS for i, c in enumerate(alphabet)}
 LISTS = {name: names for names in FIRST_NAMES.values() for name in names}
@@ -84,6 +106,21 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def name_word(word: str, key: bytes) -> str:
+    """Another first name for a listed one, and another unlisted word for any other; particles stay."""
+    lower = word.lower()
+    if word in PARTICLES or len(word) == 1:
+        return word
+    if lower in LISTS:
+        names = LISTS[lower]
+        other = names[permute(names.index(lower), len(names), key, "name" + names[0])]
+        return other.upper() if word.isupper() else other.capitalize()
+    while True:
+        word = swap_characters(word, key, "name")
+        if word.lower() not in LISTS:
+            return word
+
+
 def surrogate(kind: str, found: str, key: bytes) -> str:
     if kind == "ip":
         number = 0
@@ -103,29 +140,45 @@ def surrogate(kind: str, found: str, key: bytes) -> str:
             if _check_digit(digits[:-1]) != digits[-1]:
                 return found
     if kind == "phone":
-        code = re.match(r"\+\d{1,3}(?=\D)|\+\d", found)[0]
+        code = re.match(r"\+\d{1,3}(?=\D)|\+\d|\(?0|", found)[0]
         digits = re.sub(r"\D", "", found[len(code):])
-        new = iter(swap_characters(digits, key, kind + code))
+        while True:
+            digits = swap_characters(digits, key, kind + code.strip("("))
+            if code or digits[0] != "0":  # a number without a leading zero keeps none
+                break
+        new = iter(digits)
         return code + re.sub(r"\d", lambda _: next(new), found[len(code):])
     if kind == "name":
-        first, last = found.split(" ", 1)
-        names = LISTS[first.lower()]
-        return f"{names[permute(names.index(first.lower()), len(names), key, kind + names[0])].capitalize()} {swap_characters(last, key, kind)}"
+        return WORDS.sub(lambda word: name_word(word[0], key), found)
     return swap_characters(found, key, kind)
 
 
 def replace(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
-    """The text with surrogates, and what was replaced: kind, value, surrogate."""
-    found = []
-    if "@" not in text and not NUMBER.search(text) and not any(name in text for name in CAPITALISED):
-        return text, found
+    """The text with surrogates, and what was replaced: kind, value, surrogate.
 
-    def put(match: re.Match) -> str:
-        kind, value = match.lastgroup if match.lastgroup != "gap" else "card", match[0]
+    Where a person was named in full, the parts of the name are replaced in the rest of the text as well.
+    """
+    if "@" not in text and not NUMBER.search(text) and not any(name in text for name in CAPITALISED) and not CALLED.search(text):
+        return text, []
+    matches = []
+    for match in PATTERN.finditer(text):
+        group = next(k for k in ("email", "ip", "card", "phone", "addressed", "called", "name") if match[k])
+        matches.append(("name" if group in ("addressed", "called") else group, *match.span(group)))
+    parts = {word for kind, a, b in matches if kind == "name" for word in WORDS.findall(text[a:b]) if len(word) > 2 and word not in PARTICLES}
+    mention = re.compile(rf"\b(?:{'|'.join(sorted(parts))})\b") if parts else None
+    found, out, end = [], [], 0
+
+    def put(kind: str, value: str) -> str:
         found.append((kind, value, surrogate(kind, value, key)))
         return found[-1][2]
 
-    return PATTERN.sub(put, text), found
+    for kind, a, b in [*matches, (None, len(text), len(text))]:
+        between = text[end:a]
+        out.append(mention.sub(lambda m: put("name", m[0]), between) if mention else between)
+        if kind:
+            out.append(put(kind, text[a:b]))
+        end = b
+    return "".join(out), found
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

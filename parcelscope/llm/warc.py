@@ -88,7 +88,7 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, fi
     span = 1 if low is None else -(-(high - low + 1) // shards)
     shard = F.coalesce(F.floor((F.col("page_id") - F.lit(low or 0)) / F.lit(span)), F.lit(0)).cast("int")
     sorted_rows = (records.select(shard.alias("shard"), "page_id", "url", F.when(F.col("refers_to").isNull(), F.col("html")).alias("html"), "digest", "size", "refers_to")
-                   .repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "digest"))
+                   .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "page_id", "digest"))
     temporary = f"{folder}/_temporary-{uuid.uuid4().hex}"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +134,7 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, fi
     return manifest
 
 
-def _members(stream, chunk: int = 1 << 20) -> Iterator[bytes]:
+def _members(stream, chunk: int = 1 << 16) -> Iterator[bytes]:
     """The gzip members of a file, one at a time."""
     data, unpacker, parts = b"", zlib.decompressobj(31), []
     while data or (data := stream.read(chunk)):

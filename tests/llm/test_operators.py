@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -61,6 +62,29 @@ def test_surrogates_keep_kind_format_and_identity():
     assert sorted(surrogates.permute(i, 1000, key, "x") for i in range(1000)) == list(range(1000))
 
 
+def test_whole_names_later_mentions_and_national_numbers():
+    # Invented people and numbers.
+    cases = {"Anna Maria Schmidt came. Later Ms Schmidt left.": ["Anna Maria Schmidt", "Schmidt"], "Maria Schmidt-Meyer": ["Maria Schmidt-Meyer"],
+             "José García": ["José García"], "Anna van Dyk": ["Anna van Dyk"], "030 1234567": ["030 1234567"], "(743) 555-3824 or 743-555-3824.": ["(743) 555-3824", "743-555-3824"],
+             "Dr. Xiaoming Wang, Frau Okoro Blumen": ["Xiaoming Wang", "Okoro"], "Hello, my name is Tunde. Tunde!": ["Tunde", "Tunde"],
+             "2024-01-02, 01.02.2024, 1,234,567 or 12345678; 02-2024": []}
+    for text, values in cases.items():
+        out, found = surrogates.replace(text, b"test key")
+        assert [value for _, value, _ in found] == values
+        for _, value, new in found:
+            assert new in out and not set(re.findall(r"[^\W\d_]{4,}", value)) & set(re.findall(r"[^\W\d_]+", out))
+    a, b = surrogates.replace("Anna Schmidt. Schmidt", b"test key")[0].split(". ")
+    assert a.endswith(" " + b)
+    numbers = surrogates.replace("(743) 555-3824 or 743-555-3824.", b"test key")[1]
+    assert re.sub(r"\D", "", numbers[0][2]) == re.sub(r"\D", "", numbers[1][2])
+
+
+def test_surrogates_of_long_words_take_linear_time():
+    started = time.perf_counter()
+    surrogates.replace("x" * 200_000 + " 12345 " + "Anna " * 20_000, b"test key")
+    assert time.perf_counter() - started < 10
+
+
 def test_surrogates_of_documents(spark, documents):
     docs = documents(["mail x@example.com and y@example.com", None, "", "nothing here", "x@example.com"], kind="k", value="v")
     rows = surrogates.replace_personal_data(docs, "k").orderBy("doc_id").collect()
@@ -188,6 +212,13 @@ def test_repeated_lines_match_a_scan(spark, documents):
     assert rows[0]["kept"] == "x" and line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_a_document_of_very_many_lines(spark, documents):
+    lines = [f"line number {i} of a long list {i * i}" for i in range(0, 60_000, 3)]
+    docs = documents(["\n".join(lines), "\n".join([*lines[::2], "another line that is new"])])
+    rows = line_dedup.drop_repeated_lines(docs, min_chars=1000).orderBy("doc_id").collect()
+    assert [r["__removed"] for r in rows] == [0, len(lines[::2])] and rows[1]["text"] == "another line that is new"
+
+
 def test_short_lines_repeat_only_if_equal(spark, documents):
     docs = documents(["Yes.\n\nNo.", "No.\n\nYes!\nYes.", "Yes.", "\n"])
     rows = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
@@ -261,6 +292,15 @@ def level_targets(sizes, weights, share, most):
     return {s: min(most * sizes[s], low * w[s]) for s in names}
 
 
+def test_long_documents_are_the_likelier_ones(spark, documents):
+    rng = random.Random(11)
+    lengths = [5] * 800 + [20] * 200
+    rows = mixing.mixed_words(documents([sentence(rng, n) for n in lengths], sources=("s",)), share=0.25).collect()
+    taken = Counter(r["size"] for r in rows if r["taken"])
+    assert sum(r["taken"] for r in rows) == pytest.approx(0.25 * sum(lengths), abs=5)
+    assert 2.5 < (taken[20] / 200) / (taken[5] / 800) < 6
+
+
 def test_mix_reaches_its_targets(spark, documents):
     rng = random.Random(10)
     texts = [None, "", *(sentence(rng, rng.randint(1, 40)) for _ in range(900))]

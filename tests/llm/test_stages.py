@@ -16,6 +16,16 @@ def test_texts_with_letters_stay_whatever_the_labels(spark, documents, label):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 4, 5]
 
 
+def test_missing_languages_are_filled_and_unlikely_ones_rejected(spark, documents):
+    rng = random.Random(3)
+    letters = ["aeioustr", "бвгдежза"]
+    docs = documents([sentence(rng, 30, letters[i % 2]) for i in range(80)] + [None, "12"])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 60, F.element_at(F.array(F.lit("one"), F.lit("two")), (F.col("doc_id") % 2 + 1).cast("int"))))
+    kept = {r["doc_id"]: r["lang"] for r in stages.keep_known_language(spark, docs, "").collect()}
+    assert kept == {i: ("one", "two")[i % 2] for i in range(80)}
+    assert stages.keep_known_language(spark, docs, "", least=1.1).count() == 0
+
+
 def test_one_of_similar_stays_whatever_the_ids(spark, documents):
     rng = random.Random(12)
     a, b, c, d = (sentence(rng, 60) for _ in range(4))
