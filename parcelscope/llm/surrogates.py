@@ -62,9 +62,9 @@ PATTERN = re.compile(
     rf"|\b(?:(?:{'|'.join(TITLES)})\.?|(?i:{'|'.join(INTRODUCTIONS)})) (?P<called>{_FIRST} {_SURNAME}|{_SURNAME}(?: {_SURNAME})?)"
     rf"|\b(?P<name>{_FIRST} {_SURNAME})")
 
-# What any match of PATTERN holds; most texts don't, and are passed over quickly.
-NUMBER = re.compile(r"\d\.\d|\d{3}|\+\d")
-CALLED = re.compile(rf"\b(?:{'|'.join(GERMAN_TITLES + TITLES)})\.? |(?i:{'|'.join(INTRODUCTIONS)}) ")
+# What any match of PATTERN holds; most texts don't, and are passed over quickly. The set of characters in front lets the search skip all others.
+NUMBER = re.compile(r"[\d+](?:(?<=\d)(?:\.\d|\d\d)|(?<=\+)\d)")
+HINTS = ["@", *CAPITALISED, *(title + end for title in GERMAN_TITLES + TITLES for end in (" ", "."))]
 WORDS = re.compile(r"[^\W\d_]+")
 
 PLACES = {c: (alphabet, i) for alphabet in ALPHABETS for i, c in enumerate(alphabet)}
@@ -158,8 +158,10 @@ def replace(text: str, key: bytes) -> tuple[str, list[tuple[str, str, str]]]:
 
     Where a person was named in full, the parts of the name are replaced in the rest of the text as well.
     """
-    if "@" not in text and not NUMBER.search(text) and not any(name in text for name in CAPITALISED) and not CALLED.search(text):
-        return text, []
+    if not NUMBER.search(text) and not any(hint in text for hint in HINTS):
+        lower = text.lower()
+        if not any(phrase.lower() in lower for phrase in INTRODUCTIONS):
+            return text, []
     matches = []
     for match in PATTERN.finditer(text):
         group = next(k for k in ("email", "ip", "card", "phone", "addressed", "called", "name") if match[k])
