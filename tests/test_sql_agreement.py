@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from parcelscope.jobs import bases, modelling, profiles, reports
+from parcelscope.jobs import bases, modelling, profiles, reports, workload
 from tests.conftest import assert_close_rows, data_root, duck_for
 
 CASES = {
@@ -38,6 +38,7 @@ CASES = {
     "promise_gap_by_state": (reports.promise_gap_by_state, reports.PROMISE_GAP_BY_STATE_SQL),
     "seller_scorecard": (reports.seller_scorecard, reports.SELLER_SCORECARD_SQL),
     "late_rate_by_freight_decile": (reports.late_rate_by_freight_decile, reports.LATE_RATE_BY_FREIGHT_DECILE_SQL),
+    "seller_backlog_at_purchase": (workload.seller_backlog_at_purchase, workload.SELLER_BACKLOG_AT_PURCHASE_SQL),
     "carrier_handoff_delay_by_seller": (reports.carrier_handoff_delay_by_seller, reports.CARRIER_HANDOFF_DELAY_BY_SELLER_SQL),
     "late_rate_by_price_decile": (reports.late_rate_by_price_decile, reports.LATE_RATE_BY_PRICE_DECILE_SQL),
     "seller_history_before_purchase": (reports.seller_history_before_purchase,
