@@ -101,3 +101,8 @@ def test_shap_summary_ranks_by_mean_absolute_contribution(spark):
     assert [(r.rank, r.feature) for r in got] == [(1, "a"), (2, "b")]
     assert got[0].mean_abs_contribution == pytest.approx(2.0) and got[0].value_correlation == pytest.approx(1.0)
     assert got[1].value_correlation is None
+
+
+def test_boosting_stores_no_node_per_row(spark):
+    """Storing every row's node at each level of shallow trees costs more than walking them again."""
+    assert not BoostingParams().estimator().getCacheNodeIds()
