@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from parcelscope.jobs import common
+from parcelscope.jobs import common, modelling
 from parcelscope.ml import explain, svd
 from parcelscope.ml.models import BoostingParams
 from parcelscope.ml.text import text_features, validate_text_features
@@ -106,3 +107,8 @@ def test_shap_summary_ranks_by_mean_absolute_contribution(spark):
 def test_boosting_stores_no_node_per_row(spark):
     """Storing every row's node at each level of shallow trees costs more than walking them again."""
     assert not BoostingParams().estimator().getCacheNodeIds()
+
+
+def test_fits_run_at_the_same_time():
+    both = threading.Barrier(2, timeout=30)      # raises unless two threads wait for each other
+    assert modelling._together(lambda: (both.wait(), "a")[1], lambda: (both.wait(), "b")[1]) == ["a", "b"]
