@@ -199,6 +199,13 @@ def kept_by_scan(texts, min_chars):
     return out
 
 
+def test_many_near_lines_of_few_documents_are_not_sent_to_every_task(spark, documents, monkeypatch):
+    docs = documents(["\n".join(f"{c * 24}{end}" for c in "abcdef") for end in "xy"])   # made-up lines, one edit apart
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 3)
+    monkeypatch.setattr(line_dedup.F, "broadcast", lambda df: pytest.fail("two documents hold twelve such lines"))
+    assert [r["__removed"] for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 6]
+
+
 def test_repeated_lines_match_a_scan(spark, documents):
     rng = random.Random(4)
     pool = [sentence(rng, 5, "abc") for _ in range(25)]
