@@ -53,3 +53,12 @@ def test_empty_tables_and_large_counts(spark):
     big = 10 ** 13
     value = spark.range(1).select(phrases._product(*(phrases.F.lit(big),) * 2).alias("p")).first()["p"]
     assert int(value) == big * big
+
+
+def test_windows_of_rare_phrases_are_not_kept(spark):
+    rare = [(f"one{i} two{i} three{i} four{i}", "en") for i in range(500)]
+    docs = spark.createDataFrame(rare + [("good day sir", "en")] * 12, "text string, lang string")
+    windows = phrases.count_windows(docs, "text", "lang", longest=3, min_count=10)
+    long = {tuple(r) for r in windows.where("w2 IS NOT NULL").collect()}
+    assert long == {("en", "good", "day", "sir", 12), ("en", "day", "sir", None, 12)}
+    assert windows.agg({"f": "sum"}).first()[0] == 2000 + 36
